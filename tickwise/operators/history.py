@@ -61,3 +61,55 @@ def parse_instant(value: dt.datetime | str) -> dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return value
+
+
+UPSERT_COLUMNS = [
+    "timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume", "source", "version_at",
+]
+
+
+def history_candidates(current: DataFrame) -> DataFrame:
+    """Current history rows as merge candidates (version = load time)."""
+    return current.select(
+        "timestamp", "coin_id", "symbol", "vs_currency", *MEASURES,
+        F.lit("history").alias("source"), F.col("loaded_at").alias("version_at"), F.col("load_id").alias("_id"),
+    )
+
+
+def response_candidates(ingested: DataFrame, responses: DataFrame) -> DataFrame:
+    """Ingested response rows as merge candidates (version = request time)."""
+    times = responses.select("response_id", "requested_at")
+    return ingested.join(times, "response_id").select(
+        "timestamp", "coin_id", "symbol", "vs_currency", *MEASURES,
+        F.lit("response").alias("source"), F.col("requested_at").alias("version_at"), F.col("response_id").alias("_id"),
+    )
+
+
+def _lower_first(c: str):
+    return [F.col(c).isNotNull(), -F.coalesce(F.col(c), F.lit(0.0))]
+
+
+def upsert(candidates: DataFrame) -> DataFrame:
+    """Keep the newest candidate of every series instant.
+
+    Newest means latest ``version_at``; ties go to a response over a history
+    row, then to the higher id, then to the lower price, market cap and
+    volume (NULLs last). The order is total, so merging the same inputs again
+    or in another order gives the same table.
+    """
+    rank = F.struct(
+        "version_at", (F.col("source") == "response").alias("_resp"), "_id",
+        *[x for m in MEASURES for x in _lower_first(m)],
+    )
+    row = F.struct(*[c for c in UPSERT_COLUMNS if c not in INSTANT])
+    return (
+        candidates.groupBy(*INSTANT)
+        .agg(F.max_by(row, rank).alias("_r"))
+        .select("timestamp", "coin_id", "_r.symbol", "vs_currency", *[f"_r.{m}" for m in MEASURES], "_r.source", "_r.version_at")
+    )
+
+
+def stored_candidates(stored: DataFrame) -> DataFrame:
+    """Rows of a previously merged table as candidates again, so a merge can be
+    applied on top of its own output. Their id is unknown and ranks lowest."""
+    return stored.select(*UPSERT_COLUMNS, F.lit(None).cast("long").alias("_id"))

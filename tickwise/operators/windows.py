@@ -142,3 +142,17 @@ class SeriesChunks:
 def last_non_null(c: str, order: str) -> Column:
     """Aggregate: the value of ``c`` at the greatest ``order`` among rows where it is non-NULL."""
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+
+
+def running_sum(layout: SeriesChunks, rows: DataFrame, value: str | Column, name: str) -> DataFrame:
+    """``rows`` (the layout's rows) plus ``name``: the inclusive running sum of
+    ``value`` along the whole series, across chunk boundaries."""
+    v = F.col(value) if isinstance(value, str) else value
+    local = rows.withColumn("_part_sum", F.sum(v).over(layout.cumulative()))
+    per_chunk = local.groupBy(*layout.keys, CHUNK).agg(F.max_by("_part_sum", layout.order).alias("_chunk_sum"))
+    carried = layout.carry(per_chunk, {"_in_sum": F.sum("_chunk_sum")}).select(*layout.keys, CHUNK, "_in_sum")
+    return (
+        local.join(carried, [*layout.keys, CHUNK])
+        .withColumn(name, F.coalesce(F.col("_in_sum"), F.lit(0)) + F.coalesce(F.col("_part_sum"), F.lit(0)))
+        .drop("_part_sum", "_in_sum")
+    )
