@@ -10,11 +10,11 @@ the three lists are read in one pass instead of three scans and two joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import clean_symbol, ntz_from_millis
-from tickwise.sources.payload import classify, lists_ordered, tagged_points
+from tickwise.sources.payload import classify, tagged_points
 
 INGEST_COLUMNS = ["response_id", "timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume"]
 QUARANTINE_COLUMNS = ["response_id", "coin_id", "vs_currency", "status_code", "requested_at", "reason"]
@@ -30,8 +30,8 @@ def active_entries(tracked: DataFrame) -> DataFrame:
     return tracked.where(F.col("active")).select("track_id", clean_symbol("symbol").alias("symbol"))
 
 
-def _instants(usable: DataFrame, keep: list[str]) -> DataFrame:
-    pts = tagged_points(usable, keep)
+def _instants(usable: DataFrame, keep: list[str], pts: DataFrame | None = None) -> DataFrame:
+    pts = tagged_points(usable, keep) if pts is None else pts
     vals = [F.collect_list(F.when(F.col("list") == i, F.struct("value"))).alias(f"_v{i}") for i in range(3)]
     return pts.groupBy(*keep, "ms").agg(*vals)
 
@@ -62,22 +62,35 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
 
 def payload_alignment_report(responses: DataFrame) -> DataFrame:
     """Per usable response: points per list, aligned rows, dropped and repeated
-    instants, and whether every list was time-ordered."""
-    usable = classify(responses).where(F.col("reason").isNull()).withColumn("ordered", lists_ordered(F.col("_payload")))
-    inst = _instants(usable, ["response_id", "ordered"])
+    instants, and whether every list was time-ordered.
+
+    Order is checked on each list's valid points by position; a window over
+    one response's list is bounded by that list's length.
+    """
+    usable = classify(responses).where(F.col("reason").isNull())
+    pts = tagged_points(usable, ["response_id"])
+    back = F.lag("ms").over(Window.partitionBy("response_id", "list").orderBy("pos"))
+    order = pts.withColumn("_down", (F.col("ms") < back)).groupBy("response_id").agg(
+        (~F.bool_or(F.coalesce("_down", F.lit(False)))).alias("ordered"))
+    inst = _instants(usable, ["response_id"], pts)
     n = [F.size(f"_v{i}") for i in range(3)]
     per_instant = inst.select(
-        "response_id", "ordered", *[x.alias(f"_n{i}") for i, x in enumerate(n)],
+        "response_id", *[x.alias(f"_n{i}") for i, x in enumerate(n)],
         (n[0] * n[1] * n[2]).alias("_aligned"),
         ((n[0] == 0) | (n[1] == 0) | (n[2] == 0)).alias("_dropped"),
         sum(F.when(x > 1, x).otherwise(0) for x in n).alias("_repeated"),
     )
-    return per_instant.groupBy("response_id", "ordered").agg(
+    counts = per_instant.groupBy("response_id").agg(
         F.sum("_n0").alias("n_prices"), F.sum("_n1").alias("n_market_caps"), F.sum("_n2").alias("n_volumes"),
         F.sum("_aligned").alias("n_aligned"), F.count(F.lit(1)).alias("n_instants"),
         F.count_if("_dropped").alias("n_dropped"), F.sum("_repeated").alias("n_repeated"),
-    ).select("response_id", *[F.col(c).cast("long") for c in (
-        "n_prices", "n_market_caps", "n_volumes", "n_aligned", "n_instants", "n_dropped", "n_repeated")], "ordered")
+    )
+    ids = usable.select("response_id")
+    zero = F.lit(0).cast("long")
+    return ids.join(counts, "response_id", "left").join(order, "response_id", "left").select(
+        "response_id", *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in (
+            "n_prices", "n_market_caps", "n_volumes", "n_aligned", "n_instants", "n_dropped", "n_repeated")],
+        F.coalesce("ordered", F.lit(True)).alias("ordered"))
 
 
 def payload_history_reconciliation(ingested: DataFrame, current: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -45,61 +45,67 @@ def series_metrics(
     keys: Sequence[str] = SERIES,
     order: str = "timestamp",
     target_rows: int = DEFAULT_TARGET_ROWS,
+    split: bool | None = None,
 ) -> DataFrame:
-    """Add the eight metric columns to a price series with unique ``(keys, order)``."""
+    """Add the eight metric columns to a price series with unique ``(keys, order)``.
+
+    ``split`` forces (True) or forbids (False) chunking; by default it is
+    decided from the series lengths.
+    """
     keys = list(keys)
     base_cols = [c for c in prices.columns]
-    layout = SeriesChunks(prices, keys, order, target_rows)
+    layout = SeriesChunks(prices, keys, order, target_rows, split)
     rows = layout.rows
     w = layout.window()
     upto = layout.cumulative()
 
     # Carry-in of the fill price and the raw price from earlier chunks.
-    per_chunk = rows.groupBy(*keys, CHUNK).agg(
-        last_non_null("price", order).alias("_chunk_f"),
-        F.max_by("price", order).alias("_chunk_p"),
-    )
-    carried = layout.carry(per_chunk, {
+    rows = layout.carry_in(rows, {
+        "_chunk_f": last_non_null("price", order),
+        "_chunk_p": F.max_by("price", order),
+    }, {
         "_in_f": F.last("_chunk_f", ignorenulls=True),
         "_in_p": F.last("_chunk_p"),
-    }).select(*keys, CHUNK, "_in_f", "_in_p")
+    })
 
     first_in_chunk = F.col(LOCAL) == 1
     step = (
-        rows.join(carried, [*keys, CHUNK])
-        .withColumn("_f", F.coalesce(F.last("price", ignorenulls=True).over(upto), F.col("_in_f")))
+        rows.withColumn("_f", F.coalesce(F.last("price", ignorenulls=True).over(upto), F.col("_in_f")))
         .withColumn("_prev_f", F.when(first_in_chunk, F.col("_in_f")).otherwise(F.lag("_f").over(w)))
         .withColumn("_prev_p", F.when(first_in_chunk, F.col("_in_p")).otherwise(F.lag("price").over(w)))
         .withColumn("return", F.when(F.col("_prev_f") != 0, F.col("_f") / F.col("_prev_f") - 1))
         .withColumn("_ratio", F.when(F.col("_prev_p") != 0, F.col("price") / F.col("_prev_p")))
         .withColumn("log_return", F.when(F.col("_ratio") > 0, F.log(F.col("_ratio"))))
         .withColumn("_g", F.product(1 + F.coalesce(F.col("return"), F.lit(0.0))).over(upto))
-        .withColumn("_g_max", F.max("_g").over(upto))
-        .withColumn("_g_min", F.min("_g").over(upto))
     )
 
-    # Wealth entering each chunk is the product of the earlier chunks' growth;
-    # the peak entering it is the largest wealth reached before it.
-    growth = step.groupBy(*keys, CHUNK).agg(
-        F.max_by("_g", order).alias("_chunk_g"), F.max("_g").alias("_chunk_max"), F.min("_g").alias("_chunk_min"),
-    )
-    growth = layout.carry(growth, {"_in_w": F.product("_chunk_g")}).withColumn(
-        "_in_w", F.coalesce(F.col("_in_w"), F.lit(1.0)))
-    growth = growth.withColumn(
-        "_chunk_peak",
-        F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_chunk_max")).otherwise(F.col("_in_w") * F.col("_chunk_min")),
-    )
-    growth = layout.carry(growth, {"_in_peak": F.max("_chunk_peak")}).select(*keys, CHUNK, "_in_w", "_in_peak")
-
-    wealthy = (
-        step.join(growth, [*keys, CHUNK])
-        .withColumn("wealth", F.col("_in_w") * F.col("_g"))
-        .withColumn("wealth_peak", F.greatest(
-            F.col("_in_peak"),
-            F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_g_max")).otherwise(F.col("_in_w") * F.col("_g_min")),
-        ))
-        .withColumn("drawdown_pct", (F.col("wealth") / F.col("wealth_peak") - 1) * 100)
-    )
+    if layout.split:
+        # Wealth entering each chunk is the product of the earlier chunks' growth;
+        # the peak entering it is the largest wealth reached before it.
+        step = step.withColumn("_g_max", F.max("_g").over(upto)).withColumn("_g_min", F.min("_g").over(upto))
+        growth = step.groupBy(*keys, CHUNK).agg(
+            F.max_by("_g", order).alias("_chunk_g"), F.max("_g").alias("_chunk_max"), F.min("_g").alias("_chunk_min"),
+        )
+        growth = layout.carry(growth, {"_in_w": F.product("_chunk_g")}).withColumn(
+            "_in_w", F.coalesce(F.col("_in_w"), F.lit(1.0)))
+        growth = growth.withColumn(
+            "_chunk_peak",
+            F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_chunk_max"))
+            .otherwise(F.col("_in_w") * F.col("_chunk_min")),
+        )
+        growth = layout.carry(growth, {"_in_peak": F.max("_chunk_peak")}).select(*keys, CHUNK, "_in_w", "_in_peak")
+        wealthy = (
+            step.join(growth, [*keys, CHUNK])
+            .withColumn("wealth", F.col("_in_w") * F.col("_g"))
+            .withColumn("wealth_peak", F.greatest(
+                F.col("_in_peak"),
+                F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_g_max"))
+                .otherwise(F.col("_in_w") * F.col("_g_min")),
+            ))
+        )
+    else:
+        wealthy = step.withColumn("wealth", F.col("_g")).withColumn("wealth_peak", F.max("_g").over(upto))
+    wealthy = wealthy.withColumn("drawdown_pct", (F.col("wealth") / F.col("wealth_peak") - 1) * 100)
 
     lookback = max([window_vol, *ma_windows]) - 1
     keep = [*base_cols, "return", "log_return", "wealth", "wealth_peak", "drawdown_pct",

@@ -52,6 +52,8 @@ def linear_recursion(layout: SeriesChunks, rows: DataFrame, a: float, x: str, na
         return pdf
 
     solved = rows.groupBy(*keys, CHUNK).applyInPandas(local, schema)
+    if not layout.split:
+        return solved.withColumnRenamed("_u", name)
     ends = solved.groupBy(*keys, CHUNK).agg(F.max_by("_u", order).alias("_end"), F.max(LOCAL).alias("_len"))
 
     def entering(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -14,26 +14,25 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import round_half_away
 from tickwise.operators.analytics import newest_symbol
-from tickwise.operators.windows import CHUNK, DEFAULT_TARGET_ROWS, SeriesChunks
+from tickwise.operators.windows import DEFAULT_TARGET_ROWS, SeriesChunks, running_sum
 
 SERIES = ["coin_id", "vs_currency"]
 DIRECTIONS = ("gain", "loss")
 
 
-def streak_groups(ts: DataFrame, direction: str = "gain", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def streak_groups(ts: DataFrame, direction: str = "gain", target_rows: int = DEFAULT_TARGET_ROWS,
+                  split: bool | None = None) -> DataFrame:
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
     flagged = ts.where(F.col("return").isNotNull()).select(
         "coin_id", "vs_currency", "timestamp", "symbol", "return",
         (F.col("return") > 0 if direction == "gain" else F.col("return") < 0).cast("int").alias("flag"),
     )
-    layout = SeriesChunks(flagged, SERIES, "timestamp", target_rows)
-    rows = layout.rows.withColumn("_breaks", F.sum(1 - F.col("flag")).over(layout.cumulative()))
-    per_chunk = rows.groupBy(*SERIES, CHUNK).agg(F.max("_breaks").alias("_chunk_breaks"))
-    carried = layout.carry(per_chunk, {"_in": F.sum("_chunk_breaks")}).select(*SERIES, CHUNK, "_in")
-    return rows.join(carried, [*SERIES, CHUNK]).select(
+    layout = SeriesChunks(flagged, SERIES, "timestamp", target_rows, split)
+    counted = running_sum(layout, layout.rows, 1 - F.col("flag"), "_breaks")
+    return counted.select(
         "coin_id", "vs_currency", "timestamp", "symbol", "return", "flag",
-        (F.coalesce(F.col("_in"), F.lit(0)) + F.col("_breaks")).cast("long").alias("streak_group"),
+        F.col("_breaks").cast("long").alias("streak_group"),
     )
 
 

@@ -13,11 +13,12 @@ size and gives each row its position in the series. Operators then
   state between chunks through a small per-chunk table (running sums,
   products, last non-NULL values, linear recursions).
 
-Series at or below ``target_rows`` form one chunk, so for them the plan is the
-plain per-series window. Chunks are found from per-series statistics, which
-are one row per series; the join that brings them back to the rows is left
-to AQE, which broadcasts the statistics when their measured size is small and
-otherwise uses a sort-merge join with skew splitting.
+Series at or below ``target_rows`` form one chunk. When no series exceeds it
+(checked with one small aggregate job), the layout is the plain per-series
+window and halos and carries cost nothing. Otherwise chunks are found from
+per-series statistics, one row per series; the join that brings them back to
+the rows is left to AQE, which broadcasts the statistics when their measured
+size is small and otherwise uses a sort-merge join with skew splitting.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ class SeriesChunks:
     ``START`` and ``COUNT``. The order column must be unique within a series.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: str, target_rows: int = DEFAULT_TARGET_ROWS):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: str, target_rows: int = DEFAULT_TARGET_ROWS,
+                 split: bool | None = None):
         self.keys = list(keys)
         self.order = order
         self.target_rows = int(target_rows)
@@ -64,6 +66,22 @@ class SeriesChunks:
             )
             .select(*self.keys, "_t0", "_width")
         )
+        if split is None:
+            # One small job: does any series need more than one chunk?
+            split = stats.where(F.col("_width").isNotNull()).limit(1).count() > 0
+        self.split = bool(split)
+        w = self.window()
+        if not self.split:
+            self.chunks = None
+            self.rows = (
+                df.withColumn(CHUNK, F.lit(0).cast("long"))
+                .withColumn(SPLIT, F.lit(False))
+                .withColumn(LOCAL, F.row_number().over(w))
+                .withColumn(ROW, F.col(LOCAL) - 1)
+                .withColumn(START, F.lit(0).cast("long"))
+                .withColumn(COUNT, F.lit(None).cast("long"))
+            )
+            return
         chunked = (
             df.join(stats, self.keys)
             .withColumn(us, ntz_micros(order))
@@ -72,7 +90,6 @@ class SeriesChunks:
             .withColumn(SPLIT, F.col("_width").isNotNull())
             .drop("_t0", "_width", us)
         )
-        w = self.window()
         local = chunked.withColumn(LOCAL, F.row_number().over(w))
         counts = local.groupBy(*self.keys, CHUNK).agg(F.max(LOCAL).alias(COUNT))
         prior = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +121,7 @@ class SeriesChunks:
         blocks of row positions, which keeps the match an equi-join.
         """
         base = df.withColumn(HALO, F.lit(False))
-        if lookback <= 0:
+        if lookback <= 0 or not self.split:
             return base
         block = "_blk"
         cand = (
@@ -125,6 +142,19 @@ class SeriesChunks:
         )
         return base.unionByName(halo)
 
+    def carry_in(self, rows: DataFrame, aggs: dict[str, Column], exprs: dict[str, Column]) -> DataFrame:
+        """``rows`` plus, for each name in ``exprs``, an aggregate over the chunks
+        before the row's chunk of the per-chunk values ``aggs``.
+
+        Unsplit series have no earlier chunk, so the carried values are NULL
+        and nothing is computed.
+        """
+        if not self.split:
+            return rows.select("*", *[F.lit(None).cast("double").alias(n) for n in exprs])
+        per_chunk = rows.groupBy(*self.keys, CHUNK).agg(*[e.alias(n) for n, e in aggs.items()])
+        carried = self.carry(per_chunk, exprs).select(*self.keys, CHUNK, *exprs)
+        return rows.join(carried, [*self.keys, CHUNK])
+
     def carry(self, per_chunk: DataFrame, exprs: dict[str, Column]) -> DataFrame:
         """Exclusive running aggregates over the chunks before each chunk.
 
@@ -149,10 +179,9 @@ def running_sum(layout: SeriesChunks, rows: DataFrame, value: str | Column, name
     ``value`` along the whole series, across chunk boundaries."""
     v = F.col(value) if isinstance(value, str) else value
     local = rows.withColumn("_part_sum", F.sum(v).over(layout.cumulative()))
-    per_chunk = local.groupBy(*layout.keys, CHUNK).agg(F.max_by("_part_sum", layout.order).alias("_chunk_sum"))
-    carried = layout.carry(per_chunk, {"_in_sum": F.sum("_chunk_sum")}).select(*layout.keys, CHUNK, "_in_sum")
+    carried = layout.carry_in(local, {"_chunk_sum": F.max_by("_part_sum", layout.order)},
+                              {"_in_sum": F.sum("_chunk_sum")})
     return (
-        local.join(carried, [*layout.keys, CHUNK])
-        .withColumn(name, F.coalesce(F.col("_in_sum"), F.lit(0)) + F.coalesce(F.col("_part_sum"), F.lit(0)))
+        carried.withColumn(name, F.coalesce(F.col("_in_sum"), F.lit(0)) + F.coalesce(F.col("_part_sum"), F.lit(0)))
         .drop("_part_sum", "_in_sum")
     )

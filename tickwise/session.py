@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins from measured sizes (a small
 # side is broadcast only after its size is known) and splits skewed join
@@ -74,3 +74,17 @@ def strip_scheme(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(strip_scheme(path)) if is_local_path(path) else False
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared directory and read it back.
+
+    Used before steps that would otherwise evaluate their input twice (range
+    partitioning samples its input before shuffling it). It also cuts the
+    lineage, so a lost executor does not replay the upstream plan. Unlike a
+    reliable ``checkpoint()``, the plan runs only once.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tickwise-stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

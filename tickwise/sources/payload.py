@@ -28,7 +28,7 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.ArrayType(T.StringType()))
 REASONS = ("http_error", "no_body", "bad_json", "missing_list", "empty")
 
 _FIRST_INT = r"^\[\s*(-?[0-9]+)\s*[,\]]"
-_SECOND = r"^\[\s*-?[0-9]+\s*,\s*(.*?)\s*\]$"
+_SECOND = r"^\[[^,]*,(.*)\]$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -53,17 +53,21 @@ def reason(status_code: Column, body: Column, payload: Column) -> Column:
 
 
 def _value(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, r'^"(.*)"$', "$1")
-    return finite_or_null(F.when(unquoted.rlike(_NUMBER), unquoted.try_cast("double")))
+    text = F.trim(text)
+    quoted = text.startswith('"') & text.endswith('"')
+    unquoted = F.regexp_extract(text, r'^"(.*)"$', 1)
+    number = F.when(quoted, F.when(unquoted.rlike(_NUMBER), unquoted.try_cast("double"))).otherwise(text.try_cast("double"))
+    return finite_or_null(number)
 
 
-def points(elements: Column) -> Column:
-    """``array<struct<ms: bigint, value: double>>`` of a list's valid points, in list order."""
-    parsed = F.transform(elements, lambda e: F.struct(
-        F.regexp_extract(e, _FIRST_INT, 1).try_cast("bigint").alias("ms"),
-        _value(F.regexp_extract(e, _SECOND, 1)).alias("value"),
-    ))
-    return F.filter(parsed, lambda p: p["ms"].isNotNull())
+def point_ms(element: Column) -> Column:
+    """The epoch_ms of a raw ``[epoch_ms, value]`` element; NULL unless an unquoted integer."""
+    return F.regexp_extract(element, _FIRST_INT, 1).try_cast("bigint")
+
+
+def point_value(element: Column) -> Column:
+    """The value of a raw element as a finite double, else NULL."""
+    return _value(F.regexp_extract(element, _SECOND, 1))
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -74,19 +78,19 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def tagged_points(usable: DataFrame, keep: list[str]) -> DataFrame:
     """One row per valid point of a usable response: ``keep`` columns, ``list``
-    (0 prices, 1 market caps, 2 volumes), ``ms`` and ``value``."""
-    tagged = F.concat(*[
-        F.transform(points(F.col("_payload")[name]), lambda p, i=i: F.struct(
-            F.lit(i).alias("list"), p["ms"].alias("ms"), p["value"].alias("value")))
-        for i, name in enumerate(LISTS)
-    ])
-    return usable.select(*keep, F.inline(tagged))
-
-
-def lists_ordered(payload: Column) -> Column:
-    """Whether every list's epoch_ms values are non-decreasing in list order."""
-    checks = []
-    for name in LISTS:
-        ms = F.transform(points(payload[name]), lambda p: p["ms"])
-        checks.append(F.array_sort(ms) == ms)
-    return checks[0] & checks[1] & checks[2]
+    (0 prices, 1 market caps, 2 volumes), ``pos`` (position in the list),
+    ``ms`` and ``value``.
+
+    The lists are exploded with generators and each element is parsed by
+    plain column expressions, which whole-stage codegen compiles.
+    """
+    lists = F.array(*[F.struct(F.lit(i).alias("list"), F.col("_payload")[name].alias("items"))
+                      for i, name in enumerate(LISTS)])
+    elements = (
+        usable.select(*keep, F.inline(lists))
+        .select(*keep, "list", F.posexplode("items").alias("pos", "_raw"))
+    )
+    return (
+        elements.select(*keep, "list", "pos", point_ms(F.col("_raw")).alias("ms"), point_value(F.col("_raw")).alias("value"))
+        .where(F.col("ms").isNotNull())
+    )

@@ -83,9 +83,25 @@ def response_ingest(spark: SparkSession, source: str, tracked: DataFrame, out: s
     return _start(landing_stream(spark, source, "chart_responses", max_files), batch, checkpoint, available_now)
 
 
+INGEST_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("coin_id", T.StringType()), T.StructField("symbol", T.StringType()),
+    T.StructField("vs_currency", T.StringType()), T.StructField("price", T.DoubleType()),
+    T.StructField("market_cap", T.DoubleType()), T.StructField("volume", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("coin_id", T.StringType()),
+    T.StructField("vs_currency", T.StringType()), T.StructField("status_code", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampType()), T.StructField("reason", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def read_ingested(spark: SparkSession, out: str, name: str = "rows") -> DataFrame:
-    cols = ingest.INGEST_COLUMNS if name == "rows" else ingest.QUARANTINE_COLUMNS
-    return spark.read.parquet(f"{out}/{name}").select(*cols)
+    schema = INGEST_SCHEMA if name == "rows" else QUARANTINE_SCHEMA
+    table = PartitionedTable(f"{out}/{name}", schema, ["batch_id"])
+    return table.read(spark).drop("batch_id")
 
 
 # ---------------------------------------------------------------- current history
