@@ -187,14 +187,18 @@ def risk_parity_weights(rets: DataFrame, universe: DataFrame, min_days: int = 40
         F.covar_samp("_x", "_y").alias("c"), F.count(F.lit(1)).alias("n_days"))
     matrix = cov.withColumn("_g", F.lit(0))
 
+    def none() -> pd.DataFrame:
+        return pd.DataFrame({"coin_id": pd.Series([], dtype=object), "weight": pd.Series([], dtype=float),
+                             "risk_share": pd.Series([], dtype=float)})
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         names = sorted(set(pdf["i"]))
         if len(names) != k or pdf["n_days"].max() < min_days:
-            return pd.DataFrame({"coin_id": [], "weight": [], "risk_share": []})
+            return none()
         c = pdf.pivot(index="i", columns="j", values="c").loc[names, names].to_numpy(dtype=float)
         w = _erc_weights(c)
         if w is None:
-            return pd.DataFrame({"coin_id": [], "weight": [], "risk_share": []})
+            return none()
         contrib = w * (c @ w)
         return pd.DataFrame({"coin_id": names, "weight": w, "risk_share": contrib / float(w @ c @ w)})
 
@@ -229,15 +233,18 @@ def asset_clusters(ts: DataFrame, k: int = 6, seed: int = 7, min_returns: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = series_features(ts).where(F.col("n_returns") >= min_returns).na.drop(subset=FEATURES)
+    feats = series_features(ts).where(F.col("n_returns") >= min_returns).na.drop(subset=FEATURES).cache()
+    cols = [*SERIES, F.col("cluster").cast("int").alias("cluster"), "n_returns", *FEATURES]
+    n = feats.count()
+    if n < 2:
+        return feats.withColumn("cluster", F.lit(0)).select(*cols)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
+        KMeans(featuresCol="_features", predictionCol="cluster", k=min(k, n), seed=seed),
     ])
     model = pipe.fit(feats)
-    out = model.transform(feats)
-    return out.select(*SERIES, F.col("cluster").cast("int").alias("cluster"), "n_returns", *FEATURES)
+    return model.transform(feats).select(*cols)
 
 
 # ---------------------------------------------------------------- direction classifier
@@ -276,6 +283,9 @@ def direction_classifier(ts: DataFrame, split_day: str = "2025-07-01", target_ro
     names = [c for c in data.columns if c not in (*SERIES, "timestamp", "label")]
     held_out = utc_day("timestamp") >= F.lit(split_day).cast("date")
     train, test = data.where(~held_out), data.where(held_out)
+    if train.select("label").distinct().count() < 2:
+        return test.select(*SERIES, "timestamp", F.col("label").cast("int").alias("label"),
+                           F.lit(None).cast("double").alias("p_up"), F.lit(None).cast("int").alias("prediction"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
