@@ -127,10 +127,11 @@ def series_metrics(
     return out.where(~F.col(HALO)).select(*ordered, *extra)
 
 
-def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, **params) -> DataFrame:
+def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, split: bool | None = None,
+                     **params) -> DataFrame:
     """The fifteen-column time-series table from the current history."""
     prices = current.select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
-    return series_metrics(prices, target_rows=target_rows, **params).select(*TIMESERIES_COLUMNS)
+    return series_metrics(prices, target_rows=target_rows, split=split, **params).select(*TIMESERIES_COLUMNS)
 
 
 def newest_symbol(df: DataFrame, keys: Sequence[str] = SERIES, order: str = "timestamp") -> DataFrame:

@@ -169,6 +169,15 @@ class SeriesChunks:
         return out
 
 
+def any_series_longer(df: DataFrame, keys: Sequence[str], rows: int) -> bool:
+    """Whether any series of ``df`` has more than ``rows`` rows (one small job).
+
+    Run on the raw load log, whose row count per series bounds the current
+    history's, it reads only the key columns.
+    """
+    return df.groupBy(*keys).count().where(F.col("count") > rows).limit(1).count() > 0
+
+
 def last_non_null(c: str, order: str) -> Column:
     """Aggregate: the value of ``c`` at the greatest ``order`` among rows where it is non-NULL."""
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
