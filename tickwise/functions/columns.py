@@ -107,3 +107,18 @@ def corr_of(y: str | Column, x: str | Column) -> Column:
     syy = F.regr_syy(col(y), col(x))
     sxy = F.regr_sxy(col(y), col(x))
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def epoch_ms_to_timestamp(ms: str | Column) -> Column:
+    """Epoch milliseconds as a UTC wall-clock timestamp."""
+    return ntz_from_millis(ms)
+
+
+def to_naive_utc(c: str | Column) -> Column:
+    """An instant as its UTC wall clock, dropping the zone."""
+    return instant_to_utc_ntz(c)
+
+
+def nonfinite_to_null(c: str | Column) -> Column:
+    """NaN and infinities become NULL."""
+    return finite_or_null(c)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import clean_symbol, ntz_from_millis
-from tickwise.sources.payload import classify, tagged_points
+from tickwise.sources.payload import LISTS, classify, tagged_points
 
 INGEST_COLUMNS = ["response_id", "timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume"]
 QUARANTINE_COLUMNS = ["response_id", "coin_id", "vs_currency", "status_code", "requested_at", "reason"]
@@ -56,6 +56,22 @@ def market_chart_ingest(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     return align(usable, ["response_id", "coin_id", "symbol", "vs_currency"]).select(*INGEST_COLUMNS)
 
 
+def unnest_pairs(responses: DataFrame) -> DataFrame:
+    """One row per valid point of every usable response: its list, position,
+    epoch_ms and value (NULL when unreadable)."""
+    usable = classify(responses).where(F.col("reason").isNull())
+    names = F.element_at(F.array(*[F.lit(n) for n in LISTS]), F.col("list") + 1)
+    return tagged_points(usable, ["response_id"]).select(
+        "response_id", names.alias("list"), F.col("pos").cast("int").alias("pos"), F.col("ms").alias("epoch_ms"), "value")
+
+
+def align_series(responses: DataFrame) -> DataFrame:
+    """Every usable response, tracked or not, aligned on exact instants."""
+    usable = classify(responses).where(F.col("reason").isNull())
+    return align(usable, ["response_id", "coin_id", "vs_currency"]).select(
+        "response_id", "timestamp", "coin_id", "vs_currency", "price", "market_cap", "volume")
+
+
 def response_quarantine(responses: DataFrame) -> DataFrame:
     return quarantine(classify(responses))
 

@@ -138,3 +138,47 @@ def newest_symbol(df: DataFrame, keys: Sequence[str] = SERIES, order: str = "tim
     """One row per series: the symbol of its newest row."""
     return df.groupBy(*keys).agg(F.max_by("symbol", order).alias("symbol"))
 
+
+
+# Each metric on its own. They select from ``series_metrics``; Catalyst prunes
+# the window expressions a selection does not use, so asking for returns
+# alone does not compute the moving averages.
+
+def _only(prices: DataFrame, cols: Sequence[str], keys: Sequence[str] = SERIES, order: str = "timestamp",
+          **params) -> DataFrame:
+    return series_metrics(prices, keys=keys, order=order, **params).select(*keys, order, *cols)
+
+
+def simple_return(prices: DataFrame, **params) -> DataFrame:
+    """``price / previous price - 1`` on forward-filled prices."""
+    return _only(prices, ["return"], **params)
+
+
+def log_return(prices: DataFrame, **params) -> DataFrame:
+    """``ln(price / previous price)`` on unfilled prices; NULL unless the ratio is positive."""
+    return _only(prices, ["log_return"], **params)
+
+
+def rolling_volatility(prices: DataFrame, window: int = 30, periods: int = 365, **params) -> DataFrame:
+    """Sample deviation of the last ``window`` returns, annualised, in percent."""
+    return _only(prices, ["volatility_annual_pct"], window_vol=window, periods=periods, **params)
+
+
+def moving_average(prices: DataFrame, windows: Sequence[int] = (50, 200), **params) -> DataFrame:
+    """Trailing mean price over full windows of ``windows`` rows."""
+    return _only(prices, [f"ma_{n}" for n in windows], ma_windows=tuple(windows), **params)
+
+
+def wealth_index(prices: DataFrame, **params) -> DataFrame:
+    """Growth of one unit: running product of ``1 + return``, a missing return counting as 0."""
+    return _only(prices, ["wealth"], **params)
+
+
+def running_peak(prices: DataFrame, **params) -> DataFrame:
+    """Running maximum of the wealth index."""
+    return _only(prices, ["wealth", "wealth_peak"], **params)
+
+
+def drawdown(prices: DataFrame, **params) -> DataFrame:
+    """Fall of wealth from its running peak, in percent (at most 0)."""
+    return _only(prices, ["drawdown_pct"], **params)

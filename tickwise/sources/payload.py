@@ -94,3 +94,43 @@ def tagged_points(usable: DataFrame, keep: list[str]) -> DataFrame:
         elements.select(*keep, "list", "pos", point_ms(F.col("_raw")).alias("ms"), point_value(F.col("_raw")).alias("value"))
         .where(F.col("ms").isNotNull())
     )
+
+
+def coerce_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Make ``cols`` doubles: unparsable text, NaN and infinities become NULL."""
+    return df.select(*[finite_or_null(F.col(c).try_cast("double")).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def scan_market_chart(spark, path: str, coin_ids: list[str] | None = None, vs_currency: str | None = None,
+                      days: int | None = None, as_of=None) -> DataFrame:
+    """Landed payload files, one JSON object per file, in folders
+    ``vs_currency=<code>/coin_id=<id>/``; the folder names become columns, so
+    asking for some coins or one currency prunes folders before reading.
+
+    Returns ``coin_id``, ``vs_currency`` and the three lists as raw element
+    text (the same shape ``classify`` gives), plus ``_file``. With ``days``,
+    each list keeps the points of the trailing ``days`` up to ``as_of``
+    (default: the payload's newest point). A malformed file fails the scan.
+    """
+    df = (spark.read.schema(T.StructType([*PAYLOAD_SCHEMA.fields, T.StructField("vs_currency", T.StringType()),
+                                          T.StructField("coin_id", T.StringType())]))
+          .option("multiLine", "true").option("mode", "FAILFAST").json(path))
+    if coin_ids is not None:
+        df = df.where(F.col("coin_id").isin(list(coin_ids)))
+    if vs_currency is not None:
+        df = df.where(F.col("vs_currency") == vs_currency)
+    missing = F.lit(False)
+    for name in LISTS:
+        missing = missing | F.col(name).isNull()
+    # A payload without all three lists fails the scan, like a broken file.
+    df = df.where(F.when(missing, F.raise_error(F.lit("payload lacks a price, market cap or volume list"))).isNull())
+    payload = F.struct(*[F.col(n).alias(n) for n in LISTS])
+    out = df.select("coin_id", "vs_currency", payload.alias("_payload"), F.input_file_name().alias("_file"))
+    if days is not None:
+        newest = F.array_max(F.transform(F.col("_payload")["prices"], lambda e: point_ms(e)))
+        end = F.lit(int(as_of.timestamp() * 1000)) if as_of is not None else newest
+        start = end - F.lit(days * 86_400_000)
+        trimmed = F.struct(*[F.filter(F.col("_payload")[n], lambda e: (point_ms(e) > start) & (point_ms(e) <= end)).alias(n)
+                             for n in LISTS])
+        out = out.withColumn("_payload", trimmed)
+    return out
