@@ -30,17 +30,22 @@ def current_history(history: DataFrame) -> DataFrame:
     """Resolve the load log to its current rows.
 
     NaN measures become NULL (zero stays zero); ``symbol`` is trimmed and
-    upper-cased. Late and out-of-order loads count like any other.
+    upper-cased. Late and out-of-order loads count like any other. Each
+    column is its own ``max_by`` over the same total order (rows that tie are
+    copies), so a query that needs only some columns reads only those.
     """
     version = F.struct("loaded_at", "load_id")
-    row = F.struct("symbol", *MEASURES, "load_id", "loaded_at")
     return (
         history.groupBy(*INSTANT)
-        .agg(F.max_by(row, version).alias("_r"))
+        .agg(
+            F.max_by("symbol", version).alias("_symbol"),
+            *[F.max_by(m, version).alias(f"_{m}") for m in MEASURES],
+            F.max(version).alias("_v"),
+        )
         .select(
-            "timestamp", "coin_id", clean_symbol("_r.symbol").alias("symbol"), "vs_currency",
-            *[nan_to_null(f"_r.{m}").alias(m) for m in MEASURES],
-            "_r.load_id", "_r.loaded_at",
+            "timestamp", "coin_id", clean_symbol("_symbol").alias("symbol"), "vs_currency",
+            *[nan_to_null(f"_{m}").alias(m) for m in MEASURES],
+            F.col("_v.load_id").alias("load_id"), F.col("_v.loaded_at").alias("loaded_at"),
         )
     )
 
