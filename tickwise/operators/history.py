@@ -26,15 +26,22 @@ CURRENT_COLUMNS = [
 ]
 
 
-def current_history(history: DataFrame) -> DataFrame:
+def current_history(history: DataFrame, by_series: bool = False) -> DataFrame:
     """Resolve the load log to its current rows.
 
     NaN measures become NULL (zero stays zero); ``symbol`` is trimmed and
     upper-cased. Late and out-of-order loads count like any other. Each
     column is its own ``max_by`` over the same total order (rows that tie are
     copies), so a query that needs only some columns reads only those.
+
+    By default the rows are shuffled by series instant, which spreads a long
+    series over many tasks. With ``by_series`` they are shuffled by series
+    instead: when every series fits one task, that single shuffle (and its
+    sort) also serves the per-series windows that follow.
     """
     version = F.struct("loaded_at", "load_id")
+    if by_series:
+        history = history.repartition(*SERIES)
     return (
         history.groupBy(*INSTANT)
         .agg(
