@@ -33,17 +33,32 @@ def universe_returns(returns: DataFrame, universe: DataFrame, vs_currency: str =
     )
 
 
-def correlation_matrix(rets: DataFrame, min_days: int = 30) -> DataFrame:
+def universe_pairs(universe: DataFrame) -> DataFrame:
+    """Every unordered pair of universe ids, ``left_coin_id < right_coin_id``.
+
+    The universe is a top-k of fixed size, so its sorted id list is one small
+    array; pairs are generated from it without a join.
+    """
+    ids = universe.agg(F.array_sort(F.collect_set("coin_id")).alias("_ids"))
+    return (
+        ids.select("_ids", F.posexplode("_ids").alias("_i", "left_coin_id"))
+        .select("left_coin_id", F.explode(F.slice("_ids", F.col("_i") + 2, F.size("_ids"))).alias("right_coin_id"))
+    )
+
+
+def correlation_matrix(rets: DataFrame, universe: DataFrame, min_days: int = 30) -> DataFrame:
     """Pearson correlation for every unordered pair of the universe over the
-    days where both have a return. Pairs per day are bounded by the universe
-    size, which the caller fixes."""
+    days where both have a return (pairs without such days get 0 days and a
+    NULL correlation). Pairs per day are bounded by the universe size, which
+    the caller fixes."""
     left = rets.select(F.col("coin_id").alias("left_coin_id"), "day", F.col("daily_return").alias("_x"))
     right = rets.select(F.col("coin_id").alias("right_coin_id"), "day", F.col("daily_return").alias("_y"))
     pairs = left.join(right, "day").where(F.col("left_coin_id") < F.col("right_coin_id"))
-    return pairs.groupBy("left_coin_id", "right_coin_id").agg(
-        F.count(F.lit(1)).alias("n_days"), corr_of("_y", "_x").alias("_corr"),
-    ).select("left_coin_id", "right_coin_id", "n_days",
-             F.when(F.col("n_days") >= min_days, F.col("_corr")).alias("corr"))
+    stats = pairs.groupBy("left_coin_id", "right_coin_id").agg(
+        F.count(F.lit(1)).alias("n_days"), corr_of("_y", "_x").alias("_corr"))
+    return universe_pairs(universe).join(stats, ["left_coin_id", "right_coin_id"], "left").select(
+        "left_coin_id", "right_coin_id", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
+        F.when(F.col("n_days") >= min_days, F.col("_corr")).alias("corr"))
 
 
 def _one(returns: DataFrame, coin_id: str, vs_currency: str, name: str) -> DataFrame:
