@@ -54,3 +54,21 @@ def test_snapshot_and_bars_streams(spark, small_dir, scratch):
     assert sorted(map(tuple, jobs.read_snapshot(spark, out).collect())) == sorted(map(tuple, want_snap.collect()))
     want_bars = daily.daily_ohlc(current_history(hist)).select(*jobs.OHLC_COLUMNS)
     assert sorted(map(tuple, jobs.read_ohlc(spark, out + "2").collect())) == sorted(map(tuple, want_bars.collect()))
+
+
+def test_streams_equal_batch(spark, small_dir):
+    from tickwise.plans import queries as Q
+    from tickwise.plans import streams
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(streams.stream_response_ingest(spark, small_dir)) == rows(Q.market_chart_ingest(spark, small_dir))
+    alerts = jobs.momentum_alerts_of(Q.current(spark, small_dir))
+    assert rows(streams.stream_momentum_alerts(spark, small_dir)) == rows(alerts)
+    counts = streams.stream_fetch_failure_counts(spark, small_dir)
+    reqs = tables.chart_responses(spark, small_dir)
+    assert counts.agg(F.sum("n_requests")).collect()[0][0] == reqs.count()
+    failed = Q.response_quarantine(spark, small_dir).count()
+    assert counts.agg(F.sum("n_failed")).collect()[0][0] == failed
+    assert all((r["window_end"] - r["window_start"]).total_seconds() == 3600 for r in counts.collect())

@@ -116,17 +116,23 @@ def current_table(out: str) -> PartitionedTable:
     return PartitionedTable(f"{out}/current", schema, PARTS)
 
 
+def _current_parts(df: DataFrame) -> DataFrame:
+    """Current-history partitions: month, and a bucket of series and day, so a
+    long series spreads over every bucket of a month."""
+    return month_bucket_columns(df, key=SERIES, by_day=True)
+
+
 def merge_history(batch: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
     """Merge a batch of history rows into the stored current table.
 
     Returns the batch's distinct touched series instants' partitions.
     """
     spark = batch.sparkSession
-    fresh = month_bucket_columns(batch)
+    fresh = _current_parts(batch)
     touched = fresh.select(*PARTS).distinct()
     stored = table.read(spark).join(F.broadcast(touched), PARTS, "left_semi")
     hist_cols = [f.name for f in tables.MARKET_HISTORY.fields]
-    merged = month_bucket_columns(current_history(stored.select(*hist_cols).unionByName(batch.select(*hist_cols))))
+    merged = _current_parts(current_history(stored.select(*hist_cols).unionByName(batch.select(*hist_cols))))
     table.replace_partitions(merged, stage_name=f"current-{table.path.replace('/', '_')}-{batch_id}")
     return touched
 
@@ -159,10 +165,10 @@ def _replace_keys(spark: SparkSession, table: PartitionedTable, new_rows: DataFr
 
 
 def _series_rows(spark: SparkSession, current: PartitionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Touched series and the stored current rows of those series."""
-    series = month_bucket_columns(batch).select(*SERIES, "_bucket").distinct()
-    rows = current.read(spark).join(F.broadcast(series.select("_bucket").distinct()), "_bucket", "left_semi") \
-        .join(series.select(*SERIES), SERIES, "left_semi")
+    """Touched series (with their bucket in series-keyed tables) and the
+    stored current rows of those series."""
+    series = month_bucket_columns(batch, key=SERIES).select(*SERIES, "_bucket").distinct()
+    rows = current.read(spark).join(series.select(*SERIES), SERIES, "left_semi")
     return series, rows.select(*CURRENT_COLUMNS)
 
 
@@ -184,7 +190,7 @@ def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
         merge_history(df, current, batch_id)
         _, rows = _series_rows(spark, current, df)
         kwargs = {"target_rows": target_rows} if target_rows else {}
-        fresh = month_bucket_columns(snapshot.latest_snapshot(timeseries_table(rows, **kwargs))).drop("_month")
+        fresh = month_bucket_columns(snapshot.latest_snapshot(timeseries_table(rows, **kwargs)), key=SERIES).drop("_month")
         _replace_keys(spark, snap, fresh, SERIES, batch_id, ["_bucket"])
         df.unpersist()
 
@@ -219,7 +225,7 @@ def daily_ohlc(spark: SparkSession, source: str, out: str, checkpoint: str, avai
         days = df.select(*SERIES, F.to_date("timestamp").alias("day")).distinct()
         _, rows = _series_rows(spark, current, df)
         touched = rows.withColumn("day", F.to_date("timestamp")).join(days, [*SERIES, "day"], "left_semi").drop("day")
-        fresh = month_bucket_columns(daily.daily_ohlc(touched), ts="day")
+        fresh = month_bucket_columns(daily.daily_ohlc(touched), ts="day", key=SERIES)
         _replace_keys(spark, bars, fresh, [*SERIES, "day"], batch_id, PARTS)
         df.unpersist()
 
@@ -264,7 +270,7 @@ def momentum_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
         df = df.persist()
         merge_history(df, current, batch_id)
         series, rows = _series_rows(spark, current, df)
-        fresh = month_bucket_columns(momentum_alerts_of(rows, target_rows)).drop("_month")
+        fresh = month_bucket_columns(momentum_alerts_of(rows, target_rows), key=SERIES).drop("_month")
         # Series whose new alert set is empty still lose their old alerts.
         marker = series.select(*SERIES, "_bucket")
         old = alerts.read(spark).join(F.broadcast(marker.select("_bucket").distinct()), "_bucket", "left_semi")
