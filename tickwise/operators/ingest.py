@@ -45,13 +45,28 @@ def align(usable: DataFrame, keep: list[str]) -> DataFrame:
     return inst.select(*keep, ntz_from_millis("ms").alias("timestamp"), F.inline(triples))
 
 
+def tag_assets(responses: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Keep responses made for an active configured entry and attach the
+    entry's label symbol. The entry table is small; AQE broadcasts it once
+    its size is measured."""
+    return responses.join(active_entries(tracked), "track_id")
+
+
+def union_assets(*frames: DataFrame) -> DataFrame:
+    """Stack price series from separate feeds, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def market_chart_ingest(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """Usable responses of active tracked entries as the price series.
 
     ``coin_id`` and ``vs_currency`` come from the response and ``symbol`` from
     the entry (may be NULL).
     """
-    classified = classify(responses.join(active_entries(tracked), "track_id"))
+    classified = classify(tag_assets(responses, tracked))
     usable = classified.where(F.col("reason").isNull())
     return align(usable, ["response_id", "coin_id", "symbol", "vs_currency"]).select(*INGEST_COLUMNS)
 

@@ -134,11 +134,6 @@ def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS,
     return series_metrics(prices, target_rows=target_rows, split=split, **params).select(*TIMESERIES_COLUMNS)
 
 
-def newest_symbol(df: DataFrame, keys: Sequence[str] = SERIES, order: str = "timestamp") -> DataFrame:
-    """One row per series: the symbol of its newest row."""
-    return df.groupBy(*keys).agg(F.max_by("symbol", order).alias("symbol"))
-
-
 
 # Each metric on its own. They select from ``series_metrics``; Catalyst prunes
 # the window expressions a selection does not use, so asking for returns

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,18 +63,6 @@ def chunk_rows(spark: SparkSession, default: int = 4_000_000) -> int:
     return int(spark.conf.get("spark.tickwise.chunkRows", str(default)))
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(strip_scheme(path)) if is_local_path(path) else False
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared directory and read it back.
 
