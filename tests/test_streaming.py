@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -51,7 +52,13 @@ def test_snapshot_and_bars_streams(spark, small_dir, scratch):
     from tickwise.operators import daily, snapshot
     from tickwise.operators.metrics import timeseries_table
     want_snap = snapshot.latest_snapshot(timeseries_table(current_history(hist)))
-    assert sorted(map(tuple, jobs.read_snapshot(spark, out).collect())) == sorted(map(tuple, want_snap.collect()))
+    got = sorted(map(tuple, jobs.read_snapshot(spark, out).collect()), key=lambda r: (r[1], r[3]))
+    want = sorted(map(tuple, want_snap.collect()), key=lambda r: (r[1], r[3]))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        # Wealth carried across batches is multiplied in a different order, so
+        # the last bits of derived doubles may differ.
+        assert all(a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=1e-9)) for a, b in zip(g, w)), (g, w)
     want_bars = daily.daily_ohlc(current_history(hist)).select(*jobs.OHLC_COLUMNS)
     assert sorted(map(tuple, jobs.read_ohlc(spark, out + "2").collect())) == sorted(map(tuple, want_bars.collect()))
 

@@ -40,7 +40,7 @@ def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     out = _run(spark, "stream_latest_snapshot", lambda o, c: jobs.latest_snapshot(
-        spark, _files(root, "market_history"), o, c, target_rows=S.chunk_rows(spark)))
+        spark, _files(root, "market_history"), o, c))
     return jobs.read_snapshot(spark, out)
 
 

@@ -12,11 +12,13 @@ partitions it touches:
   touched (month, asset bucket) partitions are re-resolved together with the
   new rows, newest ``(loaded_at, load_id)`` winning. Late and revised rows
   need no watermark, and replays are idempotent because the merge is.
-* ``latest_snapshot``, ``daily_ohlc`` and ``momentum_alerts`` first run that
-  merge, then recompute only what the batch can have changed (the touched
-  series, or series-days) from the stored current history, and replace those
-  keys in their own tables. A late row therefore revises every later metric
-  of its series, as a full recomputation would.
+* ``latest_snapshot`` runs that merge, then recomputes the stored
+  time-series rows of each touched series from the earliest instant the
+  batch touched, carrying fill price, wealth and peak from the stored row
+  before it and reading the preceding rows as a halo; a late row thus
+  revises every later metric of its series without recomputing the rest.
+* ``daily_ohlc`` and ``momentum_alerts`` recompute the touched series-days
+  or series from the stored current history and replace those keys.
 * ``fetch_failure_counts`` is a stateful windowed aggregation (one-hour
   tumbling windows on ``requested_at``, no watermark so nothing is dropped
   for lateness) whose updated rows replace their keys in the count table.
@@ -38,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators import daily, ingest, snapshot
 from tickwise.operators.analytics import lagged_price, momentum_signal
 from tickwise.operators.history import CURRENT_COLUMNS, current_history
-from tickwise.operators.metrics import timeseries_table
+from tickwise.operators.metrics import TIMESERIES_COLUMNS, extend_metrics
 from tickwise.sources import tables
 from tickwise.functions.columns import instant_to_utc_ntz
 from tickwise.sources.payload import classify
@@ -181,17 +183,46 @@ def snapshot_table(out: str) -> PartitionedTable:
     return PartitionedTable(f"{out}/snapshot", T.StructType([*fields, T.StructField("_bucket", T.IntegerType())]), ["_bucket"])
 
 
+def timeseries_store(out: str) -> PartitionedTable:
+    """The stored time-series table, with each row's position and fill price."""
+    fields = [T.StructField("timestamp", T.TimestampNTZType()), T.StructField("coin_id", T.StringType()),
+              T.StructField("symbol", T.StringType()), T.StructField("vs_currency", T.StringType())]
+    fields += [T.StructField(c, T.DoubleType()) for c in TIMESERIES_COLUMNS[4:]]
+    fields += [T.StructField("_row", T.LongType()), T.StructField("_f", T.DoubleType()),
+               T.StructField("_month", T.StringType()), T.StructField("_bucket", T.IntegerType())]
+    return PartitionedTable(f"{out}/timeseries", T.StructType(fields), PARTS)
+
+
+def extend_timeseries(spark: SparkSession, batch: DataFrame, current: PartitionedTable, store: PartitionedTable,
+                      batch_id: int) -> DataFrame:
+    """Recompute the stored time-series rows of each touched series from the
+    earliest instant the batch touched; returns the recomputed rows."""
+    starts = batch.groupBy(*SERIES).agg(F.min("timestamp").alias("_t0"))
+    prior = store.read(spark).join(starts, SERIES).where(F.col("timestamp") < F.col("_t0")).drop("_t0", *PARTS)
+    tail = (
+        current.read(spark).join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
+        .select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
+    )
+    fresh = _current_parts(extend_metrics(prior, tail)).persist()
+    _replace_keys(spark, store, fresh, [*SERIES, "timestamp"], batch_id, PARTS)
+    return fresh
+
+
 def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
-                    max_files: int | None = None, target_rows: int | None = None) -> StreamingQuery:
-    current, snap = current_table(out), snapshot_table(out)
+                    max_files: int | None = None) -> StreamingQuery:
+    """Keep the snapshot current. Each batch recomputes the time-series rows
+    of a touched series only from the earliest instant it touched, carrying
+    state from the stored row before it; the snapshot row of that series is
+    then the newest recomputed row."""
+    current, store, snap = current_table(out), timeseries_store(out), snapshot_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         merge_history(df, current, batch_id)
-        _, rows = _series_rows(spark, current, df)
-        kwargs = {"target_rows": target_rows} if target_rows else {}
-        fresh = month_bucket_columns(snapshot.latest_snapshot(timeseries_table(rows, **kwargs)), key=SERIES).drop("_month")
-        _replace_keys(spark, snap, fresh, SERIES, batch_id, ["_bucket"])
+        fresh = extend_timeseries(spark, df, current, store, batch_id)
+        newest = snapshot.latest_snapshot(fresh.select(*TIMESERIES_COLUMNS))
+        _replace_keys(spark, snap, month_bucket_columns(newest, key=SERIES).drop("_month"), SERIES, batch_id, ["_bucket"])
+        fresh.unpersist()
         df.unpersist()
 
     return _start(landing_stream(spark, source, "market_history", max_files), batch, checkpoint, available_now)
