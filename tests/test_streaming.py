@@ -79,3 +79,13 @@ def test_streams_equal_batch(spark, small_dir):
     failed = Q.response_quarantine(spark, small_dir).count()
     assert counts.agg(F.sum("n_failed")).collect()[0][0] == failed
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 3600 for r in counts.collect())
+
+
+def test_alerts_stream_over_several_batches(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    hist = _land(spark, small_dir, landing)
+    out = os.path.join(scratch, "out")
+    jobs.momentum_alerts(spark, os.path.join(landing, "load_*", "*.parquet"), out,
+                         os.path.join(scratch, "ckpt"), max_files=1).awaitTermination()
+    want = jobs.momentum_alerts_of(current_history(hist))
+    assert sorted(map(tuple, jobs.read_alerts(spark, out).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

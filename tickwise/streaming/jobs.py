@@ -17,8 +17,11 @@ partitions it touches:
   batch touched, carrying fill price, wealth and peak from the stored row
   before it and reading the preceding rows as a halo; a late row thus
   revises every later metric of its series without recomputing the rest.
-* ``daily_ohlc`` and ``momentum_alerts`` recompute the touched series-days
-  or series from the stored current history and replace those keys.
+* ``momentum_alerts`` does the same for labels: it keeps, per row, the
+  position, price, label and last label so far, and relabels a touched
+  series from its earliest touched instant using the seven rows before it.
+* ``daily_ohlc`` recomputes the touched series-days from the stored current
+  history and replaces those bars.
 * ``fetch_failure_counts`` is a stateful windowed aggregation (one-hour
   tumbling windows on ``requested_at``, no watermark so nothing is dropped
   for lateness) whose updated rows replace their keys in the count table.
@@ -32,7 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -293,20 +296,79 @@ def alerts_table(out: str) -> PartitionedTable:
     return PartitionedTable(f"{out}/momentum_alerts", T.StructType(fields), ["_bucket"])
 
 
+def label_state_table(out: str) -> PartitionedTable:
+    """Per current row: its position, price, momentum label and the last label
+    at or before it, which is all a later batch needs to continue the series."""
+    fields = [T.StructField("timestamp", T.TimestampNTZType()), T.StructField("coin_id", T.StringType()),
+              T.StructField("vs_currency", T.StringType()), T.StructField("_row", T.LongType()),
+              T.StructField("price", T.DoubleType()), T.StructField("momentum_signal", T.StringType()),
+              T.StructField("_last_label", T.StringType()), T.StructField("_month", T.StringType()),
+              T.StructField("_bucket", T.IntegerType())]
+    return PartitionedTable(f"{out}/label_state", T.StructType(fields), PARTS)
+
+
+def extend_labels(prior: DataFrame, tail: DataFrame, lag: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Labels and alerts of ``tail`` rows (current rows from an instant on)
+    given the stored label state ``prior`` of the rows before them.
+
+    Returns the new state rows and the alert rows among them.
+    """
+    anchor = prior.groupBy(*SERIES).agg(F.max_by(F.struct("_row", "_last_label"), "timestamp").alias("_a")).select(
+        *SERIES, F.col("_a._row").alias("_in_row"), F.col("_a._last_label").alias("_in_label"))
+    w = Window.partitionBy(*SERIES).orderBy("timestamp")
+    base = tail.join(anchor, SERIES, "left").withColumn(
+        "_row", F.coalesce(F.col("_in_row") + 1, F.lit(0)) + F.row_number().over(w) - 1).withColumn("_halo", F.lit(False))
+    halo = (
+        prior.join(anchor.select(*SERIES, "_in_row"), SERIES)
+        .where(F.col("_row") > F.col("_in_row") - lag)
+        .join(tail.select(*SERIES).distinct(), SERIES, "left_semi")
+        .select(*SERIES, "timestamp", "_row", "price", F.lit(None).cast("long").alias("_in_row"),
+                F.lit(None).cast("string").alias("_in_label"), F.lit(True).alias("_halo"))
+    )
+    cols = [*SERIES, "timestamp", "_row", "price", "_in_row", "_in_label", "_halo"]
+    framed = base.select(*cols).unionByName(halo.select(*cols))
+    lagged = framed.withColumn("price_lagged", F.lag("price", lag).over(w)).where(~F.col("_halo"))
+    x = F.when(F.col("price_lagged") != 0, (F.col("price") - F.col("price_lagged")) / F.col("price_lagged"))
+    label = F.when(F.col("price_lagged").isNull(), F.lit(None).cast("string")).otherwise(
+        F.when(x > 0.5, "Strong Uptrend").when(x > 0, "Mild Uptrend").when(x < -0.5, "Strong Downtrend")
+        .otherwise("Mild Downtrend"))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    state = (
+        lagged.withColumn("momentum_signal", label)
+        .withColumn("_last_label", F.coalesce(F.last("momentum_signal", ignorenulls=True).over(upto), F.col("_in_label")))
+        .withColumn("previous_signal", F.coalesce(F.lag("_last_label").over(w), F.when(
+            F.row_number().over(w) == 1, F.col("_in_label"))))
+    )
+    alerts = state.where(F.col("momentum_signal").isNotNull() & (
+        F.col("previous_signal").isNull() | (F.col("previous_signal") != F.col("momentum_signal")))).select(*ALERT_COLUMNS)
+    return state.select("timestamp", *SERIES, "_row", "price", "momentum_signal", "_last_label"), alerts
+
+
 def momentum_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
-                    max_files: int | None = None, target_rows: int | None = None) -> StreamingQuery:
-    current, alerts = current_table(out), alerts_table(out)
+                    max_files: int | None = None) -> StreamingQuery:
+    """Keep the alert table current. Each batch relabels a touched series only
+    from the earliest instant it touched, reading the seven stored rows before
+    it and the last label, and replaces that series' alerts from there on."""
+    current, state_table, alerts = current_table(out), label_state_table(out), alerts_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         merge_history(df, current, batch_id)
-        series, rows = _series_rows(spark, current, df)
-        fresh = month_bucket_columns(momentum_alerts_of(rows, target_rows), key=SERIES).drop("_month")
-        # Series whose new alert set is empty still lose their old alerts.
-        marker = series.select(*SERIES, "_bucket")
-        old = alerts.read(spark).join(F.broadcast(marker.select("_bucket").distinct()), "_bucket", "left_semi")
-        keep = old.join(marker.select(*SERIES), SERIES, "left_anti")
-        alerts.replace_partitions(keep.unionByName(fresh.select(*keep.columns)), stage_name=f"alerts-{batch_id}")
+        starts = df.groupBy(*SERIES).agg(F.min("timestamp").alias("_t0"))
+        prior = state_table.read(spark).join(starts, SERIES).where(F.col("timestamp") < F.col("_t0")).drop("_t0", *PARTS)
+        tail = (current.read(spark).join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
+                .select("timestamp", *SERIES, "price"))
+        state, fresh = extend_labels(prior, tail)
+        state = _current_parts(state).persist()
+        _replace_keys(spark, state_table, state, [*SERIES, "timestamp"], batch_id, PARTS)
+        # Alerts of touched series from their first touched instant on are replaced.
+        marked = month_bucket_columns(starts, ts="_t0", key=SERIES).select(*SERIES, "_t0", "_bucket")
+        old = alerts.read(spark).join(F.broadcast(marked.select("_bucket").distinct()), "_bucket", "left_semi")
+        keep = old.join(marked.select(*SERIES, "_t0"), SERIES, "left").where(
+            F.col("_t0").isNull() | (F.col("timestamp") < F.col("_t0"))).drop("_t0")
+        new = month_bucket_columns(fresh, key=SERIES).drop("_month")
+        alerts.replace_partitions(keep.unionByName(new.select(*keep.columns)), stage_name=f"alerts-{batch_id}")
+        state.unpersist()
         df.unpersist()
 
     return _start(landing_stream(spark, source, "market_history", max_files), batch, checkpoint, available_now)
