@@ -134,3 +134,23 @@ def co_movement_groups(corr: DataFrame, universe: DataFrame, threshold: float =
     labels = connected_components(universe.select(F.col("coin_id").alias("id")), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("coin_id"), F.col("label").alias("group_id"), "group_size")
+
+
+def rolling_beta(returns: DataFrame, benchmark: tuple[str, str] = ("aurelium", "usd"), vs_currency: str = "usd",
+                 window: int = 30) -> DataFrame:
+    """Beta of each series against the benchmark over each shared day and the
+    ``window - 1`` shared days before it (NULL until the window is full or
+    when the benchmark does not vary in it). Each window runs over one
+    series' shared days, bounded by the calendar."""
+    bench = _one(returns, *benchmark, "_b")
+    joined = (
+        returns.where((F.col("vs_currency") == vs_currency) & F.col("daily_return").isNotNull())
+        .select("coin_id", "day", F.col("daily_return").alias("_r"))
+        .join(bench, "day")
+    )
+    w = Window.partitionBy("coin_id").orderBy("day").rowsBetween(-(window - 1), 0)
+    n = F.count(F.lit(1)).over(w)
+    sxx = F.regr_sxx("_r", "_b").over(w)
+    sxy = F.regr_sxy("_r", "_b").over(w)
+    return joined.select("coin_id", "day", F.col("_r").alias("return"), F.col("_b").alias("benchmark_return"),
+                         F.when((n == window) & (sxx > 0), sxy / sxx).alias("beta_30"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_day
-from tickwise.operators.ranks import COUNT, RANK, group_ranks
+from tickwise.operators.ranks import COUNT, RANK, group_median, group_ranks
 from tickwise.operators.recursion import linear_recursion
 from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, ROW, SeriesChunks, running_sum
 
@@ -133,3 +133,39 @@ def ma_crossover_events(ts: DataFrame, fast: str = "ma_50", slow: str = "ma_200"
         .select(*SERIES, "timestamp", "symbol", "event", fast, slow)
     )
 
+
+
+def intraday_realized_volatility(ts: DataFrame, periods: int = 365) -> DataFrame:
+    """Realized volatility per series and UTC day from consecutive rows within the day.
+
+    Only log returns whose previous row lies on the same UTC day count, so a
+    daily series yields nothing and a sub-daily one yields one row per day
+    with at least one such return: ``n_returns``, ``realized_variance`` (the
+    sum of squared log returns) and ``realized_vol_annual_pct``
+    (``sqrt(variance * periods) * 100``). A row's previous row is on its day
+    unless it is the day's first row, so the only window needed spans one
+    series-day, bounded by the rows of a day.
+    """
+    day = Window.partitionBy(*SERIES, "day")
+    return (
+        ts.select(*SERIES, "timestamp", "log_return", utc_day("timestamp").alias("day"))
+        .withColumn("_first", F.min("timestamp").over(day))
+        .where((F.col("timestamp") > F.col("_first")) & F.col("log_return").isNotNull())
+        .groupBy(*SERIES, "day")
+        .agg(F.count(F.lit(1)).alias("n_returns"), F.sum(F.col("log_return") * F.col("log_return")).alias("realized_variance"))
+        .withColumn("realized_vol_annual_pct", F.sqrt(F.col("realized_variance") * periods) * 100)
+    )
+
+
+def drawdown_recovery_stats(episodes: DataFrame) -> DataFrame:
+    """Per series: how many drawdown episodes, how many recovered, and the
+    median length (rows) and median depth of its episodes (exact medians)."""
+    counts = episodes.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.count("recovery_timestamp").alias("n_recovered"),
+        F.min("depth_pct").alias("deepest_pct"),
+    )
+    rows = group_median(episodes.select(*SERIES, F.col("n_rows").cast("double").alias("_len")), SERIES, "_len", "median_rows")
+    depth = group_median(episodes.select(*SERIES, "depth_pct"), SERIES, "depth_pct", "median_depth_pct")
+    return counts.join(rows, SERIES).join(depth, SERIES).select(
+        *SERIES, "n_episodes", "n_recovered", "median_rows", "median_depth_pct", "deepest_pct")
