@@ -15,10 +15,9 @@ size and gives each row its position in the series. Operators then
 
 Series at or below ``target_rows`` form one chunk. When no series exceeds it
 (checked with one small aggregate job), the layout is the plain per-series
-window and halos and carries cost nothing. Otherwise chunks are found from
-per-series statistics, one row per series; the join that brings them back to
-the rows is left to AQE, which broadcasts the statistics when their measured
-size is small and otherwise uses a sort-merge join with skew splitting.
+window and halos and carries cost nothing. Otherwise the chunk widths of the
+long series (at most total rows / ``target_rows`` of them) are broadcast to
+the rows, so assigning chunks needs no shuffle by series.
 """
 
 from __future__ import annotations
@@ -82,8 +81,13 @@ class SeriesChunks:
                 .withColumn(COUNT, F.lit(None).cast("long"))
             )
             return
+        # Only series over the budget need a chunk width, and there are at most
+        # (total rows / target_rows) of them, so that table is small by
+        # construction and is broadcast; every other row gets chunk 0 without
+        # a shuffle by series.
+        long_series = stats.where(F.col("_width").isNotNull())
         chunked = (
-            df.join(stats, self.keys)
+            df.join(F.broadcast(long_series), self.keys, "left")
             .withColumn(us, ntz_micros(order))
             .withColumn(CHUNK, F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
                 F.floor((F.col(us) - F.col("_t0")) / F.col("_width"))).cast("long"))
