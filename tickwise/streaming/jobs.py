@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import daily, ingest, snapshot
-from tickwise.operators.analytics import lagged_price, momentum_signal
+from tickwise.operators.analytics import lagged_price, momentum_change, momentum_label, momentum_signal
 from tickwise.operators.history import CURRENT_COLUMNS, current_history
 from tickwise.operators.metrics import TIMESERIES_COLUMNS, extend_metrics
 from tickwise.sources import tables
@@ -328,10 +328,8 @@ def extend_labels(prior: DataFrame, tail: DataFrame, lag: int = 7) -> tuple[Data
     cols = [*SERIES, "timestamp", "_row", "price", "_in_row", "_in_label", "_halo"]
     framed = base.select(*cols).unionByName(halo.select(*cols))
     lagged = framed.withColumn("price_lagged", F.lag("price", lag).over(w)).where(~F.col("_halo"))
-    x = F.when(F.col("price_lagged") != 0, (F.col("price") - F.col("price_lagged")) / F.col("price_lagged"))
-    label = F.when(F.col("price_lagged").isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(x > 0.5, "Strong Uptrend").when(x > 0, "Mild Uptrend").when(x < -0.5, "Strong Downtrend")
-        .otherwise("Mild Downtrend"))
+    x = momentum_change(F.col("price"), F.col("price_lagged"))
+    label = F.when(F.col("price_lagged").isNotNull(), momentum_label(x))
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     state = (
         lagged.withColumn("momentum_signal", label)
