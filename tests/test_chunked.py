@@ -84,3 +84,18 @@ def test_group_ranks_and_median(spark):
     assert [r["v"] for r in ranked] == sorted(v for k, v in rows if k == "a")
     med = {r["k"]: r["median"] for r in group_median(df, ["k"], "v").collect()}
     assert med["b"] == 2.5 and med["a"] == sorted(v for k, v in rows if k == "a")[250]
+
+
+@pytest.mark.parametrize("name", ["max_drawdown", "streak_summary_loss", "ewma_volatility", "drawdown_episodes",
+                                  "lagged_price", "volume_spikes", "ar1_return_model"])
+def test_queries_same_when_split_by_configuration(spark, small_dir, name):
+    from tickwise.plans import queries as Q
+    plain = _rows(getattr(Q, name)(spark, small_dir))
+    spark.conf.set("spark.tickwise.chunkRows", "40")
+    spark.conf.set("spark.tickwise.splitSeries", "true")
+    try:
+        split = _rows(getattr(Q, name)(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.tickwise.chunkRows")
+        spark.conf.unset("spark.tickwise.splitSeries")
+    assert split == plain
