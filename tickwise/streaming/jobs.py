@@ -9,8 +9,8 @@ partitions it touches:
   responses under ``batch_id=<id>``; a replayed batch overwrites its own
   folder, so restarts neither lose nor repeat responses.
 * ``history_upsert`` merges the batch into the current-history table: the
-  touched (month, asset bucket) partitions are re-resolved together with the
-  new rows, newest ``(loaded_at, load_id)`` winning. Late and revised rows
+  touched (month, bucket of series and day) partitions are re-resolved
+  together with the new rows, newest ``(loaded_at, load_id)`` winning. Late and revised rows
   need no watermark, and replays are idempotent because the merge is.
 * ``latest_snapshot`` runs that merge, then recomputes the stored
   time-series rows of each touched series from the earliest instant the
@@ -40,15 +40,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise.functions.columns import instant_to_utc_ntz
 from tickwise.operators import daily, ingest, snapshot
 from tickwise.operators.analytics import lagged_price, momentum_change, momentum_label, momentum_signal
 from tickwise.operators.history import CURRENT_COLUMNS, current_history
 from tickwise.operators.metrics import TIMESERIES_COLUMNS, extend_metrics
+from tickwise.operators.windows import HALO, SeriesChunks
 from tickwise.sources import tables
-from tickwise.functions.columns import instant_to_utc_ntz
 from tickwise.sources.payload import classify
 from tickwise.sources.sinks import PartitionedTable, month_bucket_columns
-from tickwise.operators.windows import HALO, SeriesChunks
 
 PARTS = ["_month", "_bucket"]
 SERIES = ["coin_id", "vs_currency"]
@@ -128,10 +128,8 @@ def _current_parts(df: DataFrame) -> DataFrame:
 
 
 def merge_history(batch: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
-    """Merge a batch of history rows into the stored current table.
-
-    Returns the batch's distinct touched series instants' partitions.
-    """
+    """Merge a batch of history rows into the stored current table and
+    return the partitions it rewrote."""
     spark = batch.sparkSession
     fresh = _current_parts(batch)
     touched = fresh.select(*PARTS).distinct()
