@@ -54,6 +54,13 @@ PARTS = ["_month", "_bucket"]
 SERIES = ["coin_id", "vs_currency"]
 
 
+def buckets(spark: SparkSession) -> int:
+    """Hash buckets per month of the stored tables (``spark.tickwise.streamBuckets``,
+    default 16). Size it so a (month, bucket) partition stays a few GB; it must
+    not change during the life of a stream's tables."""
+    return int(spark.conf.get("spark.tickwise.streamBuckets", "16"))
+
+
 def landing_stream(spark: SparkSession, pattern: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stream of a landing table's Parquet files (a folder or a glob)."""
     reader = spark.readStream.schema(tables.SCHEMAS[table])
@@ -124,7 +131,7 @@ def current_table(out: str) -> PartitionedTable:
 def _current_parts(df: DataFrame) -> DataFrame:
     """Current-history partitions: month, and a bucket of series and day, so a
     long series spreads over every bucket of a month."""
-    return month_bucket_columns(df, key=SERIES, by_day=True)
+    return month_bucket_columns(df, key=SERIES, by_day=True, buckets=buckets(df.sparkSession))
 
 
 def merge_history(batch: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
@@ -170,7 +177,7 @@ def _replace_keys(spark: SparkSession, table: PartitionedTable, new_rows: DataFr
 def _series_rows(spark: SparkSession, current: PartitionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Touched series (with their bucket in series-keyed tables) and the
     stored current rows of those series."""
-    series = month_bucket_columns(batch, key=SERIES).select(*SERIES, "_bucket").distinct()
+    series = month_bucket_columns(batch, key=SERIES, buckets=buckets(spark)).select(*SERIES, "_bucket").distinct()
     rows = current.read(spark).join(series.select(*SERIES), SERIES, "left_semi")
     return series, rows.select(*CURRENT_COLUMNS)
 
@@ -222,7 +229,8 @@ def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
         merge_history(df, current, batch_id)
         fresh = extend_timeseries(spark, df, current, store, batch_id)
         newest = snapshot.latest_snapshot(fresh.select(*TIMESERIES_COLUMNS))
-        _replace_keys(spark, snap, month_bucket_columns(newest, key=SERIES).drop("_month"), SERIES, batch_id, ["_bucket"])
+        newest = month_bucket_columns(newest, key=SERIES, buckets=buckets(spark)).drop("_month")
+        _replace_keys(spark, snap, newest, SERIES, batch_id, ["_bucket"])
         fresh.unpersist()
         df.unpersist()
 
@@ -257,7 +265,7 @@ def daily_ohlc(spark: SparkSession, source: str, out: str, checkpoint: str, avai
         days = df.select(*SERIES, F.to_date("timestamp").alias("day")).distinct()
         _, rows = _series_rows(spark, current, df)
         touched = rows.withColumn("day", F.to_date("timestamp")).join(days, [*SERIES, "day"], "left_semi").drop("day")
-        fresh = month_bucket_columns(daily.daily_ohlc(touched), ts="day", key=SERIES)
+        fresh = month_bucket_columns(daily.daily_ohlc(touched), ts="day", key=SERIES, buckets=buckets(spark))
         _replace_keys(spark, bars, fresh, [*SERIES, "day"], batch_id, PARTS)
         df.unpersist()
 
@@ -358,11 +366,11 @@ def momentum_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
         state = _current_parts(state).persist()
         _replace_keys(spark, state_table, state, [*SERIES, "timestamp"], batch_id, PARTS)
         # Alerts of touched series from their first touched instant on are replaced.
-        marked = month_bucket_columns(starts, ts="_t0", key=SERIES).select(*SERIES, "_t0", "_bucket")
+        marked = month_bucket_columns(starts, ts="_t0", key=SERIES, buckets=buckets(spark)).select(*SERIES, "_t0", "_bucket")
         old = alerts.read(spark).join(F.broadcast(marked.select("_bucket").distinct()), "_bucket", "left_semi")
         keep = old.join(marked.select(*SERIES, "_t0"), SERIES, "left").where(
             F.col("_t0").isNull() | (F.col("timestamp") < F.col("_t0"))).drop("_t0")
-        new = month_bucket_columns(fresh, key=SERIES).drop("_month")
+        new = month_bucket_columns(fresh, key=SERIES, buckets=buckets(spark)).drop("_month")
         alerts.replace_partitions(keep.unionByName(new.select(*keep.columns)), stage_name=f"alerts-{batch_id}")
         state.unpersist()
         df.unpersist()
