@@ -31,7 +31,6 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         d = tempfile.mkdtemp(prefix="tickwise-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", d)
         session.sparkContext.setCheckpointDir(d)
     yield session
 

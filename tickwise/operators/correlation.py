@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import corr_of
+from tickwise.operators.components import connected_components
 
 
 def largest_series(snap: DataFrame, k: int, vs_currency: str = "usd") -> DataFrame:
@@ -106,28 +107,6 @@ def beta_to_benchmark(returns: DataFrame, benchmark: tuple[str, str] = ("aureliu
         F.when(ok, F.col("_cov") / F.col("_vb")).alias("beta"), F.when(ok, F.col("_corr")).alias("corr"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex id in its component.
-
-    Min-label propagation over an undirected edge list: each round a vertex
-    takes the smallest label among itself and its neighbours, until no label
-    changes. Each round's labels are checkpointed to the shared checkpoint
-    folder, which cuts the lineage and lets the change test read stored data.
-    """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        nxt = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def co_movement_groups(corr: DataFrame, universe: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Connected components of the graph linking pairs with correlation >= ``threshold``."""
     edges = corr.where(F.col("corr") >= threshold).select(F.col("left_coin_id").alias("src"), F.col("right_coin_id").alias("dst"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     made = tempfile.mkdtemp(prefix="tickwise-")
     sc.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
     return made
 
 
@@ -63,15 +63,36 @@ def chunk_rows(spark: SparkSession, default: int = 4_000_000) -> int:
     return int(spark.conf.get("spark.tickwise.chunkRows", str(default)))
 
 
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared directory and read it back.
 
     Used before steps that would otherwise evaluate their input twice (range
     partitioning samples its input before shuffling it). It also cuts the
     lineage, so a lost executor does not replay the upstream plan. Unlike a
-    reliable ``checkpoint()``, the plan runs only once.
+    reliable ``checkpoint()``, the plan runs only once. The folder goes with
+    ``discard``, or when the session's file system closes at the latest.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tickwise-stage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    files, at = _file_system(spark, path)
+    files.deleteOnExit(at)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete what ``materialize`` stored for these tables, once nothing reads them any more."""
+    for df in staged:
+        if path := _STAGED.pop(df, None):
+            files, at = _file_system(df.sparkSession, path)
+            files.delete(at, True)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
