@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tickwise.llm.decontamination import contamination
 from tickwise.llm.mixing import mixing_plan
 from tickwise.llm.near_duplicates import near_duplicate_groups
+from tickwise.llm.quality_rules import fit_rules, judge_documents
+from tickwise.llm.repeated_strings import remove_repeats
 from tickwise.llm.sharding import shard_documents
+from tickwise.llm.site_quality import fit_evidence, site_quality
 from tickwise.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -57,3 +60,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the weighted mix takes from every document."""
     plan = mixing_plan(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document, and whether rules and isolation forest keep it."""
+    docs = _table(spark, folder, "documents")
+    judged = judge_documents(docs, fit_rules(docs, _table(spark, folder, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path_length")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with its source as the host and its language as the section."""
+    docs = _table(spark, folder, "documents")
+    weights = fit_evidence(docs, _table(spark, folder, "labels"))
+    return site_quality(docs, weights, "source", "lang").select("doc_id", "evidence", "site", "score", "kept")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    cut = remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
