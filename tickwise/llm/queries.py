@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.decontamination import contamination
+from tickwise.llm.katz import fit_katz, score_texts
 from tickwise.llm.mixing import mixing_plan
 from tickwise.llm.near_duplicates import near_duplicate_groups
 from tickwise.llm.quality_rules import fit_rules, judge_documents
@@ -80,3 +81,11 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred before."""
     cut = remove_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Katz probability of every document; fold 0 of 10 is held out of the counts."""
+    docs = _table(spark, folder, "documents")
+    model = fit_katz(docs.where(_fold(10) != 0))
+    return score_texts(docs, model).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
