@@ -93,7 +93,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) ->
     found = _candidates(docs.where(F.col("doc_id").isNotNull()), _items(benchmark))
     d = docs.select(F.struct(*docs.columns).alias("row")).withColumn("doc_id", F.col("row.doc_id"))
     n_words = F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("long")
-    joined = d.join(found, "doc_id", "left").select("row", "found", n_words.alias("n_words"))
+    # Texts always meet their candidates by id: candidates grow with the corpus, and so would a broadcast.
+    joined = d.hint("merge").join(found, "doc_id", "left").select("row", "found", n_words.alias("n_words"))
     words = F.when(F.col("found").isNotNull(), _words(F.translate("row.text", _UPPER, _LOWER)))
     checked = joined.withColumn("w", words).withColumn("hits", F.transform(
         "found", lambda c: F.struct(c["item_id"].cast("string").alias("item_id"), _phrase_starts(F.col("w"), c).alias("starts"))))

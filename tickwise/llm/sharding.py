@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwise.session import discard, materialize
 
-BUCKETS = 256
+BUCKETS = 2048
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
