@@ -24,8 +24,10 @@ def epoch_ntz() -> Column:
 
 
 def ntz_micros(c: str | Column) -> Column:
-    """Microseconds since the epoch of a UTC wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col(c))
+    """Microseconds since the epoch of a UTC wall-clock timestamp, built from its fields so that no session zone matters."""
+    t = col(c)
+    seconds = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def ntz_from_micros(us: str | Column) -> Column:
@@ -83,13 +85,8 @@ def finite_or_null(c: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, places: int) -> Column:
-    """Round to ``places`` decimals, ties away from zero, returned as a double.
-
-    The double is first fixed to ``places + 6`` decimals so that a binary
-    representation just below a tie does not decide the result.
-    """
-    dec = col(c).try_cast(f"decimal(38,{places + 6})")
-    return F.round(dec, places).cast("double")
+    """Round to ``places`` decimals, ties away from zero, judged on the shortest decimal that names the double."""
+    return F.round(finite_or_null(c), places)
 
 
 def safe_div(num: Column, den: Column) -> Column:

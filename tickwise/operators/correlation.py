@@ -83,12 +83,14 @@ def rolling_correlation(returns: DataFrame, left: tuple[str, str] = ("aurelium",
     return common.select("day", "left_return", "right_return", corr.alias("corr_30"))
 
 
-def beta_to_benchmark(returns: DataFrame, benchmark: tuple[str, str] = ("aurelium", "usd"),
+def beta_to_benchmark(returns: DataFrame, bars: DataFrame, benchmark: tuple[str, str] = ("aurelium", "usd"),
                       vs_currency: str = "usd", min_days: int = 30) -> DataFrame:
     """Beta (sample covariance over benchmark variance) and correlation of every
-    series' daily returns against the benchmark's on shared days."""
+    series' daily returns against the benchmark's on shared days.
+
+    Every series of ``bars`` has a row, also one that never had a price."""
     bench = _one(returns, *benchmark, "_b")
-    series = returns.where(F.col("vs_currency") == vs_currency).select("coin_id").distinct()
+    series = bars.where(F.col("vs_currency") == vs_currency).select("coin_id").distinct()
     joined = (
         returns.where((F.col("vs_currency") == vs_currency) & F.col("daily_return").isNotNull())
         .select("coin_id", "day", F.col("daily_return").alias("_r"))

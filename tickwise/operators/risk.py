@@ -50,10 +50,10 @@ def monthly_returns(ts: DataFrame) -> DataFrame:
 def value_at_risk(ts: DataFrame, level: float = 0.95, min_returns: int = 20) -> DataFrame:
     """Historical one-row VaR (the k-th smallest return, k = ceil((1-level) n))
     and expected shortfall (mean of the k smallest), from exact ranks."""
-    tail = 1.0 - level
+    parts = round((1.0 - level) * 10_000)  # whole numbers, as 1 - 0.95 is slightly above 0.05
     series = ts.select(*SERIES).distinct()
     ranked = group_ranks(ts.select(*SERIES, "return"), SERIES, "return")
-    k = F.ceil(F.lit(tail) * F.col(COUNT))
+    k = F.expr(f"({COUNT} * {parts} + 9999) div 10000")
     worst = ranked.where(F.col(RANK) <= k).groupBy(*SERIES).agg(
         F.max(COUNT).alias("_n"), F.max("return").alias("_var"), F.avg("return").alias("_es"))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")

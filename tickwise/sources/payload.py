@@ -24,6 +24,8 @@ MEASURE_OF = {"prices": "price", "market_caps": "market_cap", "total_volumes": "
 
 PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in LISTS])
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 # Quarantine reasons, in the order they are tested.
 REASONS = ("http_error", "no_body", "bad_json", "missing_list", "empty")
 
@@ -33,8 +35,19 @@ _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a struct of three lists of raw element text."""
-    return F.from_json(body, PAYLOAD_SCHEMA)
+    """The body as a struct of three lists of raw element text; NULL unless it is one JSON object and nothing else."""
+    whole = F.from_json(_alone(body), T.ArrayType(PAYLOAD_SCHEMA), _STRICT)
+    return F.when(F.size(whole) == 1, whole[0])
+
+
+def _alone(body: Column) -> Column:
+    """The body as the only element of an array, so that text after it is an error and not ignored."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _is_object(body: Column) -> Column:
+    whole = F.from_json(_alone(body), "array<map<string,string>>", _STRICT)
+    return F.coalesce(F.size(whole) == 1, F.lit(False)) & F.get(whole, F.lit(0)).isNotNull()
 
 
 def reason(status_code: Column, body: Column, payload: Column) -> Column:
@@ -46,7 +59,7 @@ def reason(status_code: Column, body: Column, payload: Column) -> Column:
     return (
         F.when(status_code != 200, F.lit("http_error"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(all_absent & F.json_object_keys(body).isNull(), F.lit("bad_json"))
+        .when(all_absent & ~_is_object(body), F.lit("bad_json"))
         .when(any_absent, F.lit("missing_list"))
         .when(all_empty, F.lit("empty"))
     )
