@@ -1,8 +1,8 @@
 """Remove every string of ``length`` bytes that occurred before, anywhere in the corpus.
 
-Suffixes are sorted by their first ``length`` bytes only, most significant
-digit first, and a group with one member leaves the sort as soon as it is
-alone. Suffixes travel in runs instead of one by one: each suffix names an
+Suffixes are grouped by their first ``length`` bytes in two hashed passes
+instead of being sorted, as only equality matters, and a group with one member
+leaves as soon as it is alone. Suffixes travel in runs instead of one by one: each suffix names an
 anchor, the least of the hashed ``GRAM``-byte strings in its first ``length``
 bytes, and neighbours with the same anchor form a run. Equal suffixes name
 equal anchors at equal distances, so
