@@ -6,17 +6,22 @@ whole ``documents`` table and returns one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.alignment import align_tokens, rate_links
 from tickwise.llm.decontamination import contamination
 from tickwise.llm.katz import fit_katz, score_texts
 from tickwise.llm.mixing import mixing_plan
 from tickwise.llm.near_duplicates import near_duplicate_groups
+from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality_rules import fit_rules, judge_documents
 from tickwise.llm.repeated_strings import remove_repeats
 from tickwise.llm.sharding import shard_documents
 from tickwise.llm.site_quality import fit_evidence, site_quality
+from tickwise.llm.tokens import piece_tokenizer
 from tickwise.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -89,3 +94,19 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_katz(docs.where(_fold(10) != 0))
     return score_texts(docs, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary in the folder ``tokenizers`` cut every document into common groups."""
+    base = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = f"{base}/piece_bpe_32k.model"
+    aligned = align_tokens(_table(spark, folder, "documents"), f"{base}/byte_bpe_50k.json", pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), len(piece_tokenizer(pieces).token_bytes))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2,048 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
