@@ -42,7 +42,7 @@ def _rows(df, keys=("coin_id", "vs_currency", "timestamp")):
 
 def test_series_metrics(spark, ts):
     prices = ts.select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
-    assert _rows(series_metrics(prices, target_rows=SMALL, split=True)) == _rows(ts)
+    assert _rows(series_metrics(prices, target_rows=SMALL)) == _rows(ts)
 
 
 @pytest.mark.parametrize("op", [
@@ -92,10 +92,8 @@ def test_queries_same_when_split_by_configuration(spark, small_dir, name):
     from tickwise.plans import queries as Q
     plain = _rows(getattr(Q, name)(spark, small_dir))
     spark.conf.set("spark.tickwise.chunkRows", "40")
-    spark.conf.set("spark.tickwise.splitSeries", "true")
     try:
         split = _rows(getattr(Q, name)(spark, small_dir))
     finally:
         spark.conf.unset("spark.tickwise.chunkRows")
-        spark.conf.unset("spark.tickwise.splitSeries")
     assert split == plain

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import clean_symbol, nan_to_null
+from tickwise.operators.windows import CHUNK, assign_chunks
 
 SERIES = ["coin_id", "vs_currency"]
 INSTANT = ["coin_id", "vs_currency", "timestamp"]
@@ -26,7 +27,7 @@ CURRENT_COLUMNS = [
 ]
 
 
-def current_history(history: DataFrame, by_series: bool = False) -> DataFrame:
+def current_history(history: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Resolve the load log to its current rows.
 
     NaN measures become NULL (zero stays zero); ``symbol`` is trimmed and
@@ -34,16 +35,17 @@ def current_history(history: DataFrame, by_series: bool = False) -> DataFrame:
     column is its own ``max_by`` over the same total order (rows that tie are
     copies), so a query that needs only some columns reads only those.
 
-    By default the rows are shuffled by series instant, which spreads a long
-    series over many tasks. With ``by_series`` they are shuffled by series
-    instead: when every series fits one task, that single shuffle (and its
-    sort) also serves the per-series windows that follow.
+    By default the rows are shuffled by series instant. With ``chunk_rows``
+    they are shuffled by series and chunk of about that many rows, and keep
+    the ``CHUNK`` column: that one shuffle (and its sort) also serves the
+    per-series windows that follow.
     """
-    version = F.struct("loaded_at", "load_id")
-    if by_series:
-        history = history.repartition(*SERIES)
+    version, keys = F.struct("loaded_at", "load_id"), INSTANT
+    if chunk_rows:
+        history = assign_chunks(history, SERIES, "timestamp", chunk_rows).repartition(*SERIES, CHUNK)
+        keys = [*INSTANT, CHUNK]
     return (
-        history.groupBy(*INSTANT)
+        history.groupBy(*keys)
         .agg(
             F.max_by("symbol", version).alias("_symbol"),
             *[F.max_by(m, version).alias(f"_{m}") for m in MEASURES],
@@ -52,7 +54,7 @@ def current_history(history: DataFrame, by_series: bool = False) -> DataFrame:
         .select(
             "timestamp", "coin_id", clean_symbol("_symbol").alias("symbol"), "vs_currency",
             *[nan_to_null(f"_{m}").alias(m) for m in MEASURES],
-            F.col("_v.load_id").alias("load_id"), F.col("_v.loaded_at").alias("loaded_at"),
+            F.col("_v.load_id").alias("load_id"), F.col("_v.loaded_at").alias("loaded_at"), *keys[3:],
         )
     )
 

@@ -14,7 +14,7 @@ For each series in time order (a row is one instant, whatever the gap):
   ``wealth_peak`` its running maximum, ``drawdown_pct`` the fall from the
   peak in percent.
 
-Series are split into chunks by ``SeriesChunks``. Running state crosses chunk
+Long series are cut into chunks by ``SeriesChunks``. Running state crosses chunk
 boundaries through a per-chunk table (last non-NULL price, last price, the
 chunk's product and peak); trailing windows read a halo of preceding rows.
 One series therefore never has to fit in one task.
@@ -45,16 +45,11 @@ def series_metrics(
     keys: Sequence[str] = SERIES,
     order: str = "timestamp",
     target_rows: int = DEFAULT_TARGET_ROWS,
-    split: bool | None = None,
 ) -> DataFrame:
-    """Add the eight metric columns to a price series with unique ``(keys, order)``.
-
-    ``split`` forces (True) or forbids (False) chunking; by default it is
-    decided from the series lengths.
-    """
+    """Add the eight metric columns to a price series with unique ``(keys, order)``."""
     keys = list(keys)
-    base_cols = [c for c in prices.columns]
-    layout = SeriesChunks(prices, keys, order, target_rows, split)
+    base_cols = [c for c in prices.columns if c != CHUNK]
+    layout = SeriesChunks(prices, keys, order, target_rows)
     rows = layout.rows
     w = layout.window()
     upto = layout.cumulative()
@@ -79,37 +74,24 @@ def series_metrics(
         .withColumn("_g", F.product(1 + F.coalesce(F.col("return"), F.lit(0.0))).over(upto))
     )
 
-    if layout.split:
-        # Wealth entering each chunk is the product of the earlier chunks' growth;
-        # the peak entering it is the largest wealth reached before it.
-        step = step.withColumn("_g_max", F.max("_g").over(upto)).withColumn("_g_min", F.min("_g").over(upto))
-        growth = step.groupBy(*keys, CHUNK).agg(
-            F.max_by("_g", order).alias("_chunk_g"), F.max("_g").alias("_chunk_max"), F.min("_g").alias("_chunk_min"),
-        )
-        growth = layout.carry(growth, {"_in_w": F.product("_chunk_g")}).withColumn(
-            "_in_w", F.coalesce(F.col("_in_w"), F.lit(1.0)))
-        growth = growth.withColumn(
-            "_chunk_peak",
-            F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_chunk_max"))
-            .otherwise(F.col("_in_w") * F.col("_chunk_min")),
-        )
-        growth = layout.carry(growth, {"_in_peak": F.max("_chunk_peak")}).select(*keys, CHUNK, "_in_w", "_in_peak")
-        wealthy = (
-            step.join(growth, [*keys, CHUNK])
-            .withColumn("wealth", F.col("_in_w") * F.col("_g"))
-            .withColumn("wealth_peak", F.greatest(
-                F.col("_in_peak"),
-                F.when(F.col("_in_w") >= 0, F.col("_in_w") * F.col("_g_max"))
-                .otherwise(F.col("_in_w") * F.col("_g_min")),
-            ))
-        )
-    else:
-        wealthy = step.withColumn("wealth", F.col("_g")).withColumn("wealth_peak", F.max("_g").over(upto))
+    # Wealth entering each chunk is the product of the earlier chunks' growth;
+    # the peak entering it is the largest wealth reached before it.
+    step = step.withColumn("_g_max", F.max("_g").over(upto))
+    growth = step.where(F.col(CHUNK).isNotNull()).groupBy(*keys, CHUNK).agg(
+        F.max_by("_g", order).alias("_chunk_g"), F.max("_g").alias("_chunk_max"))
+    growth = layout.carry(growth, {"_in_w": F.product("_chunk_g")}).withColumn("_in_w", F.coalesce("_in_w", F.lit(1.0)))
+    growth = layout.carry(growth.withColumn("_chunk_peak", F.col("_in_w") * F.col("_chunk_max")), {"_in_peak": F.max("_chunk_peak")})
+    in_w = F.coalesce("_in_w", F.lit(1.0))
+    wealthy = (
+        step.join(growth.select(*keys, CHUNK, "_in_w", "_in_peak"), [*keys, CHUNK], "left")
+        .withColumn("wealth", in_w * F.col("_g"))
+        .withColumn("wealth_peak", F.greatest(F.col("_in_peak"), in_w * F.col("_g_max")))
+    )
     wealthy = wealthy.withColumn("drawdown_pct", (F.col("wealth") / F.col("wealth_peak") - 1) * 100)
 
     lookback = max([window_vol, *ma_windows]) - 1
     keep = [*base_cols, "return", "log_return", "wealth", "wealth_peak", "drawdown_pct",
-            CHUNK, "_local", "_row", "_count", "_split", "_start"]
+            CHUNK, LOCAL]
     framed = layout.with_lookback(wealthy.select(*keep), lookback)
     vol_w = layout.trailing(window_vol)
     out = framed.withColumn(
@@ -123,16 +105,15 @@ def series_metrics(
     metric_cols = ["return", "log_return", "volatility_annual_pct", *[f"ma_{n}" for n in ma_windows],
                    "wealth", "wealth_peak", "drawdown_pct"]
     ordered = [c for c in TIMESERIES_COLUMNS if c in base_cols or c in metric_cols]
-    extra = [c for c in base_cols if c not in ordered]
+    extra = [c for c in prices.columns if c not in ordered]
     return out.where(~F.col(HALO)).select(*ordered, *extra)
 
 
-def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, split: bool | None = None,
-                     **params) -> DataFrame:
-    """The fifteen-column time-series table from the current history."""
-    prices = current.select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
-    return series_metrics(prices, target_rows=target_rows, split=split, **params).select(*TIMESERIES_COLUMNS)
-
+def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, **params) -> DataFrame:
+    """The fifteen-column time-series table from the current history, with ``CHUNK`` if that has it."""
+    chunk = [c for c in current.columns if c == CHUNK]
+    prices = current.select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume", *chunk)
+    return series_metrics(prices, target_rows=target_rows, **params).select(*TIMESERIES_COLUMNS, *chunk)
 
 
 # Each metric on its own. They select from ``series_metrics``; Catalyst prunes

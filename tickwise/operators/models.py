@@ -19,21 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_day
-from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, SeriesChunks, last_non_null
+from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, SeriesChunks, narrowed, last_non_null
 
 SERIES = ["coin_id", "vs_currency"]
 
 
 # ---------------------------------------------------------------- AR(1)
 
-def ar1_return_model(ts: DataFrame, min_pairs: int = 30, target_rows: int = DEFAULT_TARGET_ROWS,
-                     split: bool | None = None) -> DataFrame:
+def ar1_return_model(ts: DataFrame, min_pairs: int = 30, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Least-squares fit of ``return = intercept + slope * previous return``.
 
     Pairs are consecutive rows with both returns present. All outputs are
     NULL with fewer than ``min_pairs`` pairs or a constant previous return.
     """
-    layout = SeriesChunks(ts.select(*SERIES, "timestamp", "return"), SERIES, "timestamp", target_rows, split)
+    layout = SeriesChunks(narrowed(ts, *SERIES, "timestamp", "return"), SERIES, "timestamp", target_rows)
     framed = layout.with_lookback(layout.rows, 1)
     pairs = framed.withColumn("_prev", F.lag("return").over(layout.window())).where(~F.col(HALO))
     y, x = "return", "_prev"
@@ -250,13 +249,12 @@ def asset_clusters(ts: DataFrame, k: int = 6, seed: int = 7, min_returns: int =
 
 # ---------------------------------------------------------------- direction classifier
 
-def direction_features(ts: DataFrame, lags: int = 5, momentum: int = 7, target_rows: int = DEFAULT_TARGET_ROWS,
-                       split: bool | None = None) -> DataFrame:
+def direction_features(ts: DataFrame, lags: int = 5, momentum: int = 7, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per row: the label (this return > 0) and features known one row earlier:
     the previous ``lags`` returns, the ``momentum``-row price change and the
     rolling volatility, all as of the previous row."""
     cols = [*SERIES, "timestamp", "price", "return", "volatility_annual_pct"]
-    layout = SeriesChunks(ts.select(*cols), SERIES, "timestamp", target_rows, split)
+    layout = SeriesChunks(narrowed(ts, *cols), SERIES, "timestamp", target_rows)
     framed = layout.with_lookback(layout.rows, momentum + 1)
     w = layout.window()
     out = framed
@@ -273,8 +271,7 @@ def direction_features(ts: DataFrame, lags: int = 5, momentum: int = 7, target_r
     return out.where(F.col("return").isNotNull()).na.drop(subset=names).select(*SERIES, "timestamp", "label", *names)
 
 
-def direction_classifier(ts: DataFrame, split_day: str = "2025-07-01", target_rows: int = DEFAULT_TARGET_ROWS,
-                         split: bool | None = None) -> DataFrame:
+def direction_classifier(ts: DataFrame, split_day: str = "2025-07-01", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Logistic regression of next-return direction, trained on rows before
     ``split_day`` and scored on the held-out rows from that day on."""
     from pyspark.ml import Pipeline
@@ -282,7 +279,7 @@ def direction_classifier(ts: DataFrame, split_day: str = "2025-07-01", target_ro
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = direction_features(ts, target_rows=target_rows, split=split)
+    data = direction_features(ts, target_rows=target_rows)
     names = [c for c in data.columns if c not in (*SERIES, "timestamp", "label")]
     held_out = utc_day("timestamp") >= F.lit(split_day).cast("date")
     train, test = data.where(~held_out), data.where(held_out)

@@ -51,10 +51,13 @@ def linear_recursion(layout: SeriesChunks, rows: DataFrame, a: float, x: str, na
         pdf["_u"] = solve(a, pdf[x].to_numpy(dtype=float))
         return pdf
 
+    def ending(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        return pdf[[*keys, CHUNK]].tail(1).assign(_end=solve(a, pdf[x].to_numpy(dtype=float))[-1], _len=len(pdf))
+
     solved = rows.groupBy(*keys, CHUNK).applyInPandas(local, schema)
-    if not layout.split:
-        return solved.withColumnRenamed("_u", name)
-    ends = solved.groupBy(*keys, CHUNK).agg(F.max_by("_u", order).alias("_end"), F.max(LOCAL).alias("_len"))
+    end_schema = rows.select(*keys, CHUNK, F.lit(0.0).alias("_end"), F.lit(0).alias("_len")).schema
+    ends = rows.where(F.col(CHUNK).isNotNull()).groupBy(*keys, CHUNK).applyInPandas(ending, end_schema)
 
     def entering(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK)
@@ -68,7 +71,7 @@ def linear_recursion(layout: SeriesChunks, rows: DataFrame, a: float, x: str, na
     in_schema = ends.select(*keys, CHUNK, F.lit(0.0).alias("_in")).schema
     carried = ends.groupBy(*keys).applyInPandas(entering, in_schema)
     return (
-        solved.join(carried, [*keys, CHUNK])
-        .withColumn(name, F.col("_u") + F.pow(F.lit(a), F.col(LOCAL)) * F.col("_in"))
+        solved.join(carried, [*keys, CHUNK], "left")
+        .withColumn(name, F.col("_u") + F.pow(F.lit(a), F.col(LOCAL)) * F.coalesce("_in", F.lit(0.0)))
         .drop("_u", "_in")
     )

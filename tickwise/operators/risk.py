@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import utc_day
 from tickwise.operators.ranks import COUNT, RANK, group_median, group_ranks
 from tickwise.operators.recursion import linear_recursion
-from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, ROW, SeriesChunks, running_sum
+from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, ROW, SeriesChunks, narrowed, running_sum
 
 SERIES = ["coin_id", "vs_currency"]
 
 
-def ewma_volatility(ts: DataFrame, lam: float = 0.94, periods: int = 365, target_rows: int = DEFAULT_TARGET_ROWS,
-                    split: bool | None = None) -> DataFrame:
+def ewma_volatility(ts: DataFrame, lam: float = 0.94, periods: int = 365, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Exponentially weighted variance of returns: ``v1 = r1^2``,
     ``vk = lam * v(k-1) + (1 - lam) * rk^2``, over non-NULL returns in order."""
-    rets = ts.where(F.col("return").isNotNull()).select(*SERIES, "timestamp", "return")
-    layout = SeriesChunks(rets, SERIES, "timestamp", target_rows, split)
+    rets = narrowed(ts.where(F.col("return").isNotNull()), *SERIES, "timestamp", "return")
+    layout = SeriesChunks(rets, SERIES, "timestamp", target_rows)
     sq = F.col("return") * F.col("return")
-    rows = layout.rows.withColumn("_x", F.when(F.col(ROW) == 0, sq).otherwise((1 - lam) * sq))
+    rows = layout.positioned().withColumn("_x", F.when(F.col(ROW) == 0, sq).otherwise((1 - lam) * sq))
     solved = linear_recursion(layout, rows, lam, "_x", "ewma_variance")
     return solved.select(
         *SERIES, "timestamp", "return", "ewma_variance",
@@ -73,11 +72,10 @@ def return_histogram(ts: DataFrame, lo: int = -50, hi: int = 49) -> DataFrame:
     )
 
 
-def volume_spikes(current: DataFrame, window: int = 30, factor: float = 3.0, target_rows: int = DEFAULT_TARGET_ROWS,
-                  split: bool | None = None) -> DataFrame:
+def volume_spikes(current: DataFrame, window: int = 30, factor: float = 3.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Rows whose volume exceeds ``factor`` times the mean of the previous
     ``window`` rows (defined only when those volumes are all present)."""
-    layout = SeriesChunks(current.select(*SERIES, "timestamp", "volume"), SERIES, "timestamp", target_rows, split)
+    layout = SeriesChunks(narrowed(current, *SERIES, "timestamp", "volume"), SERIES, "timestamp", target_rows)
     framed = layout.with_lookback(layout.rows, window)
     prev = layout.window().rowsBetween(-window, -1)
     avg = F.when(F.count("volume").over(prev) == window, F.avg("volume").over(prev))
@@ -89,14 +87,14 @@ def volume_spikes(current: DataFrame, window: int = 30, factor: float = 3.0, tar
     )
 
 
-def drawdown_episodes(ts: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, split: bool | None = None) -> DataFrame:
+def drawdown_episodes(ts: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Peak-to-trough-to-recovery episodes: maximal runs of rows below the peak.
 
     Each row is labelled with the running count of rows at the peak, so a run
     shares its label with the peak row before it; the recovery is the peak row
     that opens the next label. Episodes are aggregates keyed by that label.
     """
-    layout = SeriesChunks(ts.select(*SERIES, "timestamp", "drawdown_pct"), SERIES, "timestamp", target_rows, split)
+    layout = SeriesChunks(narrowed(ts, *SERIES, "timestamp", "drawdown_pct"), SERIES, "timestamp", target_rows)
     at_peak = (F.col("drawdown_pct") >= 0) | F.col("drawdown_pct").isNull()
     labelled = running_sum(layout, layout.rows, at_peak.cast("long"), "_episode")
     below = F.col("drawdown_pct") < 0
@@ -114,10 +112,9 @@ def drawdown_episodes(ts: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, spl
     )
 
 
-def ma_crossover_events(ts: DataFrame, fast: str = "ma_50", slow: str = "ma_200", target_rows: int = DEFAULT_TARGET_ROWS,
-                        split: bool | None = None) -> DataFrame:
+def ma_crossover_events(ts: DataFrame, fast: str = "ma_50", slow: str = "ma_200", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Golden crosses (fast rises above slow) and death crosses (falls below)."""
-    layout = SeriesChunks(ts.select(*SERIES, "timestamp", "symbol", fast, slow), SERIES, "timestamp", target_rows, split)
+    layout = SeriesChunks(narrowed(ts, *SERIES, "timestamp", "symbol", fast, slow), SERIES, "timestamp", target_rows)
     framed = layout.with_lookback(layout.rows, 1)
     w = layout.window()
     pf, ps = F.lag(fast).over(w), F.lag(slow).over(w)

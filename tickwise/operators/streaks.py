@@ -14,21 +14,18 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import round_half_away
 from tickwise.operators.analytics import newest_symbol
-from tickwise.operators.windows import DEFAULT_TARGET_ROWS, SeriesChunks, running_sum
+from tickwise.operators.windows import DEFAULT_TARGET_ROWS, SeriesChunks, narrowed, running_sum
 
 SERIES = ["coin_id", "vs_currency"]
 DIRECTIONS = ("gain", "loss")
 
 
-def streak_groups(ts: DataFrame, direction: str = "gain", target_rows: int = DEFAULT_TARGET_ROWS,
-                  split: bool | None = None) -> DataFrame:
+def streak_groups(ts: DataFrame, direction: str = "gain", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
-    flagged = ts.where(F.col("return").isNotNull()).select(
-        "coin_id", "vs_currency", "timestamp", "symbol", "return",
-        (F.col("return") > 0 if direction == "gain" else F.col("return") < 0).cast("int").alias("flag"),
-    )
-    layout = SeriesChunks(flagged, SERIES, "timestamp", target_rows, split)
+    rows = narrowed(ts.where(F.col("return").isNotNull()), "coin_id", "vs_currency", "timestamp", "symbol", "return")
+    flagged = rows.withColumn("flag", (F.col("return") > 0 if direction == "gain" else F.col("return") < 0).cast("int"))
+    layout = SeriesChunks(flagged, SERIES, "timestamp", target_rows)
     counted = running_sum(layout, layout.rows, 1 - F.col("flag"), "_breaks")
     return counted.select(
         "coin_id", "vs_currency", "timestamp", "symbol", "return", "flag",

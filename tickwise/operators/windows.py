@@ -1,23 +1,20 @@
-"""Row-ordered windows over series that may be very long.
+"""Row-ordered windows over series of any length.
 
 A per-series window (``partitionBy(series).orderBy(time)``) sorts each series
-in one task. That is right for many series of daily rows, but a single hot
-series (one asset at five-minute grain can hold a large share of all rows)
-would then land in one task. ``SeriesChunks`` splits every series that has
-more than ``target_rows`` rows into consecutive time chunks of about that
-size and gives each row its position in the series. Operators then
+in one task, but one hot series (an asset at five-minute grain, say) can hold
+a large share of all rows. ``SeriesChunks`` therefore runs every window over a
+series and its ``CHUNK``: the row's time range, for series with more than
+``target_rows`` rows, and NULL for all others. Operators then
 
-* run windows over ``partitionBy(*keys, CHUNK)`` instead of the series, and
+* run windows over ``window()`` instead of the series, and
 * either prepend a *lookback halo* (the rows just before each chunk, taken
   from earlier chunks, for trailing row windows and lags), or carry running
   state between chunks through a small per-chunk table (running sums,
   products, last non-NULL values, linear recursions).
 
-Series at or below ``target_rows`` form one chunk. When no series exceeds it
-(checked with one small aggregate job), the layout is the plain per-series
-window and halos and carries cost nothing. Otherwise the chunk widths of the
-long series (at most total rows / ``target_rows`` of them) are broadcast to
-the rows, so assigning chunks needs no shuffle by series.
+The time ranges are part of the query's plan, and so is everything that
+connects chunks. Where no series is long, adaptive execution finds the table of
+ranges empty and drops those branches before they start.
 """
 
 from __future__ import annotations
@@ -35,73 +32,56 @@ ROW = "_row"            # 0-based position of the row in its series
 LOCAL = "_local"        # 1-based position of the row in its chunk
 START = "_start"        # position of the chunk's first row in the series
 COUNT = "_count"        # rows in the chunk
-SPLIT = "_split"        # whether the series has more than one chunk
 
 DEFAULT_TARGET_ROWS = 4_000_000
+MOST_SPLIT = 100_000
+
+
+def assign_chunks(df: DataFrame, keys: Sequence[str], order: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``df`` with ``CHUNK``, a time range of about ``target_rows`` rows, for rows of long series.
+
+    Only long series need a range, at most the ``MOST_SPLIT`` longest of them
+    (some megabytes), so the ranges are broadcast and no row moves. Results do
+    not depend on which series have chunks.
+    """
+    us = ntz_micros(order)
+    ranges = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+        .where(F.col("_n") > int(target_rows))
+        .orderBy(F.col("_n").desc()).limit(MOST_SPLIT)
+        .select(*keys, "_t0", F.greatest(F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(target_rows) / F.col("_n"))).alias("_width"))
+    )
+    return df.join(F.broadcast(ranges), list(keys), "left").select(*df.columns, F.floor((us - F.col("_t0")) / F.col("_width")).alias(CHUNK))
+
+
+def narrowed(df: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``df``, and ``CHUNK`` if it has been assigned."""
+    return df.select(*columns, *[c for c in df.columns if c == CHUNK])
 
 
 class SeriesChunks:
-    """A keyed, time-ordered table split into bounded chunks.
+    """A keyed, time-ordered table in chunks of bounded size.
 
-    ``rows`` holds the input columns plus ``CHUNK``, ``LOCAL``, ``ROW``,
-    ``START``, ``COUNT`` and ``SPLIT``. ``chunks`` holds one row per chunk with
-    ``START`` and ``COUNT``. The order column must be unique within a series.
+    ``rows`` holds the input columns plus ``CHUNK`` and ``LOCAL``. ``chunks``
+    holds one row per chunk with ``START`` and ``COUNT``, and none for series
+    without chunks. The order column must be unique within a series. A table
+    that has a ``CHUNK`` column keeps it.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: str, target_rows: int = DEFAULT_TARGET_ROWS,
-                 split: bool | None = None):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: str, target_rows: int = DEFAULT_TARGET_ROWS):
         self.keys = list(keys)
         self.order = order
-        self.target_rows = int(target_rows)
-        us = "_us"
-        stats = (
-            df.groupBy(*self.keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(ntz_micros(order)).alias("_t0"),
-                 F.max(ntz_micros(order)).alias("_t1"))
-            .withColumn(
-                "_width",
-                F.when(F.col("_n") > self.target_rows,
-                       F.greatest(F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * self.target_rows / F.col("_n")))),
-            )
-            .select(*self.keys, "_t0", "_width")
-        )
-        if split is None:
-            # One small job: does any series need more than one chunk?
-            split = stats.where(F.col("_width").isNotNull()).limit(1).count() > 0
-        self.split = bool(split)
-        w = self.window()
-        if not self.split:
-            self.chunks = None
-            self.rows = (
-                df.withColumn(CHUNK, F.lit(0).cast("long"))
-                .withColumn(SPLIT, F.lit(False))
-                .withColumn(LOCAL, F.row_number().over(w))
-                .withColumn(ROW, F.col(LOCAL) - 1)
-                .withColumn(START, F.lit(0).cast("long"))
-                .withColumn(COUNT, F.lit(None).cast("long"))
-            )
-            return
-        # Only series over the budget need a chunk width, and there are at most
-        # (total rows / target_rows) of them, so that table is small by
-        # construction and is broadcast; every other row gets chunk 0 without
-        # a shuffle by series.
-        long_series = stats.where(F.col("_width").isNotNull())
-        chunked = (
-            df.join(F.broadcast(long_series), self.keys, "left")
-            .withColumn(us, ntz_micros(order))
-            .withColumn(CHUNK, F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-                F.floor((F.col(us) - F.col("_t0")) / F.col("_width"))).cast("long"))
-            .withColumn(SPLIT, F.col("_width").isNotNull())
-            .drop("_t0", "_width", us)
-        )
-        local = chunked.withColumn(LOCAL, F.row_number().over(w))
-        counts = local.groupBy(*self.keys, CHUNK).agg(F.max(LOCAL).alias(COUNT))
+        df = df if CHUNK in df.columns else assign_chunks(df, keys, order, target_rows)
+        counts = df.where(F.col(CHUNK).isNotNull()).groupBy(*self.keys, CHUNK).agg(F.count(F.lit(1)).alias(COUNT))
         prior = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        self.chunks = counts.withColumn(START, F.coalesce(F.sum(COUNT).over(prior), F.lit(0)).cast("long"))
-        self.rows = (
-            local.join(self.chunks, [*self.keys, CHUNK])
-            .withColumn(ROW, F.col(START) + F.col(LOCAL) - 1)
-        )
+        self.chunks = counts.withColumn(START, F.coalesce(F.sum(COUNT).over(prior), F.lit(0)))
+        self.rows = df.withColumn(LOCAL, F.row_number().over(self.window()))
+
+    def positioned(self) -> DataFrame:
+        """``rows`` with ``ROW``, their position in the series."""
+        start = F.coalesce(START, F.lit(0))
+        return self.rows.join(self.chunks, [*self.keys, CHUNK], "left").select(*self.rows.columns, (start + F.col(LOCAL) - 1).alias(ROW))
 
     def window(self) -> Window:
         """Rows of one chunk in series order."""
@@ -120,16 +100,16 @@ class SeriesChunks:
 
         Windows over ``window()`` then see each row's true predecessors; drop
         halo rows afterwards. Only the last ``lookback`` rows of a chunk can be
-        needed by a later chunk, and only in series that were split, so the
+        needed by a later chunk, and only in series with chunks, so the
         halo is small. Chunk starts are matched through ``lookback``-sized
         blocks of row positions, which keeps the match an equi-join.
         """
         base = df.withColumn(HALO, F.lit(False))
-        if lookback <= 0 or not self.split:
-            return base
         block = "_blk"
         cand = (
-            df.where(F.col(SPLIT) & (F.col(LOCAL) > F.col(COUNT) - lookback))
+            df.where(F.col(CHUNK).isNotNull()).join(self.chunks, [*self.keys, CHUNK])
+            .where(F.col(LOCAL) > F.col(COUNT) - lookback)
+            .withColumn(ROW, F.col(START) + F.col(LOCAL) - 1)
             .withColumn(block, F.explode(F.array_distinct(F.array(
                 F.floor((F.col(ROW) + 1) / lookback), F.floor((F.col(ROW) + lookback) / lookback)))))
         )
@@ -150,14 +130,12 @@ class SeriesChunks:
         """``rows`` plus, for each name in ``exprs``, an aggregate over the chunks
         before the row's chunk of the per-chunk values ``aggs``.
 
-        Unsplit series have no earlier chunk, so the carried values are NULL
-        and nothing is computed.
+        The values are NULL in first chunks and in series without chunks.
         """
-        if not self.split:
-            return rows.select("*", *[F.lit(None).cast("double").alias(n) for n in exprs])
-        per_chunk = rows.groupBy(*self.keys, CHUNK).agg(*[e.alias(n) for n, e in aggs.items()])
+        split = rows.where(F.col(CHUNK).isNotNull())
+        per_chunk = split.groupBy(*self.keys, CHUNK).agg(*[e.alias(n) for n, e in aggs.items()])
         carried = self.carry(per_chunk, exprs).select(*self.keys, CHUNK, *exprs)
-        return rows.join(carried, [*self.keys, CHUNK])
+        return rows.join(carried, [*self.keys, CHUNK], "left").select(*rows.columns, *exprs)
 
     def carry(self, per_chunk: DataFrame, exprs: dict[str, Column]) -> DataFrame:
         """Exclusive running aggregates over the chunks before each chunk.
@@ -173,15 +151,6 @@ class SeriesChunks:
         return out
 
 
-def any_series_longer(df: DataFrame, keys: Sequence[str], rows: int) -> bool:
-    """Whether any series of ``df`` has more than ``rows`` rows (one small job).
-
-    Run on the raw load log, whose row count per series bounds the current
-    history's, it reads only the key columns.
-    """
-    return df.groupBy(*keys).count().where(F.col("count") > rows).limit(1).count() > 0
-
-
 def last_non_null(c: str, order: str) -> Column:
     """Aggregate: the value of ``c`` at the greatest ``order`` among rows where it is non-NULL."""
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
