@@ -67,10 +67,11 @@ def _garch_nll(params: np.ndarray, r: np.ndarray, var0: float) -> float:
     return 0.5 * float(np.sum(np.log(h) + r * r / h))
 
 
-def _nelder_mead(f, x0: np.ndarray, steps: np.ndarray, iters: int = 300, tol: float = 1e-9):
+def _nelder_mead(f, x0: np.ndarray, steps: np.ndarray, tol: float = 1e-9):
+    """The simplex search for a minimum; it ends when the simplex is level."""
     pts = [x0] + [x0 + np.eye(len(x0))[i] * steps[i] for i in range(len(x0))]
     vals = [f(p) for p in pts]
-    for _ in range(iters):
+    while True:
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
@@ -147,62 +148,58 @@ def garch_volatility_forecast(daily_returns: DataFrame, periods: int = 365, min_
 
 # ---------------------------------------------------------------- risk parity
 
-def _erc_weights(cov: np.ndarray, iters: int = 100) -> np.ndarray | None:
-    """Equal-risk-contribution weights: solve ``C y = 1 / y`` with ``y > 0`` by
-    damped Newton steps, then normalise. ``None`` when C is not positive definite."""
+def _erc_weights(cov: np.ndarray) -> np.ndarray | None:
+    """Equal-risk-contribution weights: the minimum of ``y'Cy / 2 - sum(ln y)``,
+    normalised. ``None`` when C is not positive definite.
+
+    Damped Newton steps converge from any start here, as the function is
+    self-concordant; they end when a step no longer brings ``y`` closer.
+    """
     try:
         np.linalg.cholesky(cov)
     except np.linalg.LinAlgError:
         return None
-    y = 1.0 / np.sqrt(np.diag(cov))
-    y = y / math.sqrt(float(y @ cov @ y)) * math.sqrt(len(y))
-    for _ in range(iters):
-        g = cov @ y - 1.0 / y
-        if np.max(np.abs(g)) < 1e-13:
-            break
-        step = np.linalg.solve(cov + np.diag(1.0 / y ** 2), g)
-        t = 1.0
-        while np.any(y - t * step <= 0):
-            t /= 2
-        y = y - t * step
-    return y / y.sum()
+    y, last = 1.0 / np.sqrt(np.diag(cov)), math.inf
+    while True:
+        gradient = cov @ y - 1.0 / y
+        step = np.linalg.solve(cov + np.diag(1.0 / y ** 2), gradient)
+        decrement = math.sqrt(max(0.0, float(gradient @ step)))
+        if decrement < 1e-14 or (decrement < 0.1 and decrement >= last):
+            return y / y.sum()
+        y, last = y - step / (1.0 + decrement if decrement > 0.1 else 1.0), decrement
 
 
 RISK_PARITY_SCHEMA = "coin_id string, weight double, risk_share double"
 
 
-def risk_parity_weights(rets: DataFrame, universe: DataFrame, min_days: int = 40) -> DataFrame:
-    """Equal-risk-contribution weights from the sample covariance of daily
-    returns over the days on which every universe series has one.
+def risk_parity_weights(rets: DataFrame, universe: DataFrame) -> DataFrame:
+    """Equal-risk-contribution weights from the daily returns of the universe's series.
 
-    The covariance matrix (universe size squared) is computed by Spark; the
-    solve runs on that matrix alone.
+    Each series' mean and variance come from its own returns. The covariance
+    of two series sums their deviations over the days on which both have a
+    return, so missing days shrink it and need no common calendar. There are
+    no rows if a series has fewer than two returns or the matrix is not
+    positive definite. The universe has a fixed size, so the matrix is small;
+    the solve runs on it alone.
     """
-    k = universe.count()
-    full_days = rets.groupBy("day").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k).select("day")
-    r = rets.join(full_days, "day", "left_semi")
-    left = r.select(F.col("coin_id").alias("i"), "day", F.col("daily_return").alias("_x"))
-    right = r.select(F.col("coin_id").alias("j"), "day", F.col("daily_return").alias("_y"))
-    cov = left.join(right, "day").groupBy("i", "j").agg(
-        F.covar_samp("_x", "_y").alias("c"), F.count(F.lit(1)).alias("n_days"))
-    matrix = cov.withColumn("_g", F.lit(0))
-
-    def none() -> pd.DataFrame:
-        return pd.DataFrame({"coin_id": pd.Series([], dtype=object), "weight": pd.Series([], dtype=float),
-                             "risk_share": pd.Series([], dtype=float)})
+    own = universe.select("coin_id").join(rets.groupBy("coin_id").agg(F.count("daily_return").alias("n"), F.avg("daily_return").alias("mean")), "coin_id", "left")
+    moved = rets.join(own.where("n > 1"), "coin_id").select("coin_id", "day", ((F.col("daily_return") - F.col("mean")) / F.sqrt(F.col("n") - 1.0)).alias("x"))
+    left, right = moved.toDF("i", "day", "x"), moved.toDF("j", "day", "y")
+    sums = left.join(right, "day").groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("c"))
+    few = own.where(F.coalesce("n", F.lit(0)) < 2).select(F.col("coin_id").alias("i"), F.lit(None).cast("string").alias("j"), F.lit(None).cast("double").alias("c"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         names = sorted(set(pdf["i"]))
-        if len(names) != k or pdf["n_days"].max() < min_days:
-            return none()
-        c = pdf.pivot(index="i", columns="j", values="c").loc[names, names].to_numpy(dtype=float)
-        w = _erc_weights(c)
-        if w is None:
-            return none()
-        contrib = w * (c @ w)
-        return pd.DataFrame({"coin_id": names, "weight": w, "risk_share": contrib / float(w @ c @ w)})
-
-    return matrix.groupBy("_g").applyInPandas(solve, RISK_PARITY_SCHEMA)
+        weights = None
+        if pdf["j"].notna().all():
+            c = pdf.pivot(index="i", columns="j", values="c").reindex(index=names, columns=names).fillna(0.0).to_numpy(dtype=float)
+            weights = _erc_weights(c)
+        if weights is None:
+            return pd.DataFrame({"coin_id": pd.Series([], dtype=object), "weight": pd.Series([], dtype=float), "risk_share": pd.Series([], dtype=float)})
+        share = weights * (c @ weights)
+        return pd.DataFrame({"coin_id": names, "weight": weights, "risk_share": share / share.sum()})
+
+    return sums.unionByName(few).withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(solve, RISK_PARITY_SCHEMA)
 
 
 # ---------------------------------------------------------------- clustering
