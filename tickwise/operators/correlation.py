@@ -135,3 +135,33 @@ def rolling_beta(returns: DataFrame, benchmark: tuple[str, str] = ("aurelium", "
     sxy = F.regr_sxy("_r", "_b").over(w)
     return joined.select("coin_id", "day", F.col("_r").alias("return"), F.col("_b").alias("benchmark_return"),
                          F.when((n == window) & (sxx > 0), sxy / sxx).alias("beta_30"))
+
+
+def correlation_regimes(returns: DataFrame, vs_currency: str = "usd", min_days: int = 15) -> DataFrame:
+    """Average correlation of all pairs of series in each month, and whether it is unusually high or low.
+
+    A series counts in months with ``min_days`` returns that are not all
+    equal. Its deviations from its own mean are scaled to a length of one, so
+    that the product of two series, summed over the days on which both have a
+    return, is their correlation. All pairs together follow from the squared
+    sum of each day: no pair is ever listed. ``regime`` compares a month with
+    the mean of all months and their sample deviation.
+    """
+    own = Window.partitionBy("coin_id", "month")
+    r = F.col("daily_return")
+    rows = (
+        returns.where((F.col("vs_currency") == vs_currency) & r.isNotNull())
+        .select("coin_id", "day", F.trunc("day", "month").alias("month"), "daily_return")
+        .withColumns({"n": F.count(r).over(own), "mean": F.avg(r).over(own), "sd": F.stddev_samp(r).over(own),
+                      "level": F.min(r).over(own) == F.max(r).over(own), "first": F.min("day").over(own) == F.col("day")})
+        .where((F.col("n") >= min_days) & ~F.col("level"))
+        .withColumn("z", (r - F.col("mean")) / (F.col("sd") * F.sqrt(F.col("n") - 1.0)))
+    )
+    days = rows.groupBy("month", "day").agg(F.sum("z").alias("z"), F.sum(F.col("z") * F.col("z")).alias("z2"), F.count_if("first").alias("n"))
+    n = F.col("n_series")
+    months = days.groupBy("month").agg(F.sum("n").alias("n_series"), F.sum(F.col("z") * F.col("z") - F.col("z2")).alias("twice")).where(n > 1).select(
+        "month", "n_series", (F.col("twice") / (n * (n - 1))).alias("avg_corr"))
+    everywhere = Window.partitionBy()  # one row for each month
+    away = F.col("avg_corr") - F.avg("avg_corr").over(everywhere)
+    usual = F.stddev_samp("avg_corr").over(everywhere)
+    return months.withColumn("regime", F.when(away > usual, "high").when(away < -usual, "low").otherwise("normal"))

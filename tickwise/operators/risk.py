@@ -72,18 +72,42 @@ def return_histogram(ts: DataFrame, lo: int = -50, hi: int = 49) -> DataFrame:
     )
 
 
-def volume_spikes(current: DataFrame, window: int = 30, factor: float = 3.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Rows whose volume exceeds ``factor`` times the mean of the previous
-    ``window`` rows (defined only when those volumes are all present)."""
+def judged_volumes(current: DataFrame, window: int = 30, factor: float = 3.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Rows with a volume and a positive mean of the previous ``window`` volumes (all present), and whether they exceed it ``factor`` times."""
     layout = SeriesChunks(narrowed(current, *SERIES, "timestamp", "volume"), SERIES, "timestamp", target_rows)
-    framed = layout.with_lookback(layout.rows, window)
     prev = layout.window().rowsBetween(-window, -1)
     avg = F.when(F.count("volume").over(prev) == window, F.avg("volume").over(prev))
     return (
-        framed.withColumn("avg_volume_30", avg)
-        .where(~F.col(HALO) & F.col("volume").isNotNull() & (F.col("avg_volume_30") > 0)
-               & (F.col("volume") > factor * F.col("avg_volume_30")))
-        .select(*SERIES, "timestamp", "volume", "avg_volume_30", (F.col("volume") / F.col("avg_volume_30")).alias("ratio"))
+        layout.with_lookback(layout.rows, window).withColumn("avg_volume_30", avg)
+        .where(~F.col(HALO) & F.col("volume").isNotNull() & (F.col("avg_volume_30") > 0))
+        .select(*SERIES, "timestamp", "volume", "avg_volume_30", (F.col("volume") > factor * F.col("avg_volume_30")).alias("spike"))
+    )
+
+
+def volume_spikes(current: DataFrame, window: int = 30, factor: float = 3.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Rows whose volume exceeds ``factor`` times the mean of the previous
+    ``window`` rows (defined only when those volumes are all present)."""
+    return judged_volumes(current, window, factor, target_rows).where("spike").select(
+        *SERIES, "timestamp", "volume", "avg_volume_30", (F.col("volume") / F.col("avg_volume_30")).alias("ratio"))
+
+
+def liquidity_profile(current: DataFrame, bars: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per series: median share of its market cap that changes hands in a day, and the share of days with a volume spike.
+
+    Turnover counts days with a volume and a positive market cap; the median is
+    exact. Spikes are judged row by row and counted by day, over days with a
+    row that could be judged.
+    """
+    turnover = bars.where(F.col("volume").isNotNull() & (F.col("market_cap") > 0)).select(*SERIES, (F.col("volume") / F.col("market_cap")).alias("turnover"))
+    days = judged_volumes(current, target_rows=target_rows).groupBy(*SERIES, utc_day("timestamp").alias("day")).agg(F.max("spike").alias("spike"))
+    counts = turnover.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_turnover_days"))
+    judged = days.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_judged_days"), F.count_if("spike").alias("n_spike_days"))
+    zero = F.lit(0).cast("long")
+    return (
+        current.select(*SERIES).distinct().join(counts, SERIES, "left")
+        .join(group_median(turnover, SERIES, "turnover", "median_turnover"), SERIES, "left").join(judged, SERIES, "left")
+        .select(*SERIES, F.coalesce("n_turnover_days", zero).alias("n_turnover_days"), "median_turnover", F.coalesce("n_judged_days", zero).alias("n_judged_days"),
+                F.coalesce("n_spike_days", zero).alias("n_spike_days"), (F.col("n_spike_days") / F.col("n_judged_days")).alias("spike_day_share"))
     )
 
 
