@@ -55,6 +55,21 @@ def test_near_items_lack_a_whole_window(spark):
     assert got == {1: (0, ["7"]), 2: (0, [])}
 
 
+def test_near_items_survive_an_inserted_word(spark):
+    item = [f"w{i}" for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join([*item[:5], "more", *item[5:]])), (2, " ".join([item[0], *"abcdefgh", item[5], *"ijklmnop", item[11]]))], "doc_id long, text string")
+    got = {r.row.doc_id: (r.n_hit, r.near_items) for r in contamination(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()}
+    assert got == {1: (0, ["7"]), 2: (0, [])}
+
+
+def test_letters_whose_case_depends_on_their_neighbours(spark):
+    """Capital sigma has two small forms; which one follows from the letters around it."""
+    text = ":".join(f"{a}ΟΔΟΣ" for a in "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞ")
+    docs = spark.createDataFrame([(1, text), (2, "Straße İstanbul ŉ ſ K")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, text), (8, "Straße İstanbul ŉ ſ K")], "item_id long, text string")
+    assert {r.row.doc_id: r.n_hit for r in contamination(docs, items).collect()} == {1: 14, 2: 5}
+
+
 def test_empty_tables_and_rows_without_id(spark, no_rows, corpus, benchmark):
     assert contamination(no_rows, benchmark[1]).count() == 0
     none = contamination(corpus, benchmark[1].limit(0)).where("contaminated or n_hit > 0").count()

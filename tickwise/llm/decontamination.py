@@ -4,6 +4,7 @@ A passage is a run of ``WINDOW`` words of a benchmark item (or a whole
 shorter item). Every passage is looked up from its rarest words: the index
 stores the positions of these words in all documents, and offset-adjusted
 positions that agree on a document and a starting point are candidates.
+Positions that agree within a few words are near matches.
 Candidates are then compared word by word, so matches are exact phrases.
 Frequent words never enter the index, unless a passage has no others.
 """
@@ -17,6 +18,7 @@ from tickwise.session import discard, materialize
 
 WINDOW = 13
 RAREST = 3
+SLACK = 3
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,12 +37,13 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _rarest_words(items: DataFrame, docs: DataFrame) -> DataFrame:
     """``word``, ``item_key`` and ``at`` (place in the item) of each window's rarest words.
 
-    Words are looked up in lower case of all alphabets here, which can only
-    add candidates.
+    Words are looked up in upper case of all alphabets here, which can only
+    add candidates. Unlike lower case, it does not depend on a letter's
+    neighbours, so single words and whole texts agree.
     """
-    terms = items.select("item_key", F.size("item_words").alias("n_item"), F.posexplode("item_words").alias("at", "word")).withColumn("word", F.lower("word"))
+    terms = items.select("item_key", F.size("item_words").alias("n_item"), F.posexplode("item_words").alias("at", "word")).withColumn("word", F.upper("word"))
     vocabulary = materialize(terms.select("word").distinct(), "terms")
-    counts = materialize(docs.select(F.explode(_words(F.lower("text"))).alias("word")).join(vocabulary, "word")
+    counts = materialize(docs.select(F.explode(_words(F.upper("text"))).alias("word")).join(vocabulary, "word")
                          .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "term-counts")
     ranked = (terms.join(counts, "word", "left").groupBy("item_key", "n_item")
               .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("terms")))
@@ -54,18 +57,27 @@ def _rarest_words(items: DataFrame, docs: DataFrame) -> DataFrame:
 
 def build_index(docs: DataFrame, words: DataFrame) -> DataFrame:
     """Postings ``(word, doc_id, position)`` of the given words in all documents, stored."""
-    listed = docs.select("doc_id", F.posexplode(_words(F.lower("text"))).alias("position", "word"))
+    listed = docs.select("doc_id", F.posexplode(_words(F.upper("text"))).alias("position", "word"))
     return materialize(listed.join(words.select("word").distinct(), "word"), "postings")
 
 
 def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document that may hold a passage: ``doc_id`` and its ``found`` items with their shifts."""
+    """One row per document that may hold a passage: ``doc_id`` and its ``found`` items.
+
+    ``shift`` is where an item's rarest words put its start; it is NULL for an
+    item whose rarest words are only near their places.
+    """
     rare = _rarest_words(items, docs)
     postings = build_index(docs, rare)
     aligned = (postings.join(rare, "word").groupBy("doc_id", "item_key", (F.col("position") - F.col("at")).alias("shift"))
-               .agg(F.count_distinct("at").alias("agreeing")))
-    enough = F.col("agreeing") >= F.least(F.size("item_words"), F.lit(RAREST))
-    found = aligned.join(items, "item_key").where(enough).groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("found"))
+               .agg(F.collect_set("at").alias("ats")))
+    # Shifts at most SLACK apart share one of two overlapping ranges of twice that width.
+    ranges = F.array(F.floor(F.col("shift") / (2 * SLACK)) * 2, F.floor((F.col("shift") + SLACK) / (2 * SLACK)) * 2 + 1)
+    near = (aligned.select("doc_id", "item_key", "ats", F.explode(ranges).alias("range")).groupBy("doc_id", "item_key", "range")
+            .agg(F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats")))
+    both = aligned.unionByName(near.select("doc_id", "item_key", F.lit(None).cast("int").alias("shift"), "ats"))
+    enough = F.size("ats") >= F.least(F.size("item_words"), F.lit(RAREST))
+    found = both.join(items, "item_key").where(enough).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item_words", "shift")).alias("found"))
     stored = materialize(found, "candidates")
     discard(postings, rare)
     return stored
@@ -77,7 +89,7 @@ def _phrase_starts(words: Column, c: Column) -> Column:
     low = F.greatest(F.lit(0), -c["shift"])
     high = F.least(F.size(c["item_words"]), F.size(words) - c["shift"]) - size
     same = F.filter(F.sequence(low, high), lambda k: F.slice(words, c["shift"] + k + 1, size) == F.slice(c["item_words"], k + 1, size))
-    starts = F.when(high >= low, F.transform(same, lambda k: F.struct((c["shift"] + k).alias("at"), size.alias("size"))))
+    starts = F.when(c["shift"].isNotNull() & (high >= low), F.transform(same, lambda k: F.struct((c["shift"] + k).alias("at"), size.alias("size"))))
     return F.coalesce(starts, F.array().cast("array<struct<at:int,size:int>>"))
 
 
@@ -85,8 +97,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) ->
     """What each document shares with the benchmark: its ``row`` and the findings.
 
     ``n_words``; ``n_hit``, words inside any occurring window; ``items``, the
-    ids (as text, sorted) of items with one; ``near_items``, ids of items whose
-    rarest words stand at the right distances without a whole window; and
+    ids (as text, sorted) of items with one; ``near_items``, ids of items without a
+    whole window whose rarest words stand within ``SLACK`` words of their places; and
     ``contaminated``, true if a ``share`` of the words or more is hit. A null
     text has no words; a row without ``doc_id`` counts as clean.
     """
