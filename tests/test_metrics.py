@@ -64,3 +64,18 @@ def test_worked_case(spark):
     got = series_metrics(_frame(spark, {("x", "usd"): prices}), window_vol=3).orderBy("timestamp").toPandas()
     assert got["volatility_annual_pct"].round(4).tolist()[3:] == [0.0, 661.8157, 573.1492, 480.7979, 430.7455]
     assert got["drawdown_pct"].round(6).tolist() == [0, 0, 0, 0, -50, -60, -60, -50]
+
+
+@pytest.mark.parametrize(("target_rows", "cut"), [(10**9, 1), (10**9, 150), (97, 6)])
+def test_continues_from_finished_rows(spark, target_rows, cut):
+    """Metrics of the rows after a cut equal those of the whole series, whatever was missing at the cut."""
+    series = {("alpha", "usd"): _series(1, 700), ("beta", "usd"): _series(2, 260), ("gamma", "usd"): [None, None, 5.0, 0.0, 0.0, 7.0, None, 8.0]}
+    prices = _frame(spark, series)
+    whole = series_metrics(prices).cache()
+    at = prices.where("coin_id = 'alpha'").orderBy("timestamp").collect()[cut].timestamp
+    tail = series_metrics(prices.where(prices.timestamp >= at), target_rows=target_rows, before=whole.where(whole.timestamp < at))
+    want = {(r.coin_id, r.timestamp): r for r in whole.where(whole.timestamp >= at).collect()}
+    got = {(r.coin_id, r.timestamp): r for r in tail.collect()}
+    assert got.keys() == want.keys()
+    for k, r in got.items():
+        assert all(_close(r[c], want[k][c]) for c in COLS), (k, r, want[k])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
+import numpy as np
 import pytest
 
 from tickwise.operators import analytics, snapshot, streaks
@@ -67,10 +70,24 @@ def test_streaks_both_directions(worked):
 def test_return_correlation(spark):
     ts = series_metrics(price_frame(spark, {("a", "AUR", "usd"): WORKED, ("b", "ZEN", "usd"): [2 * p for p in WORKED],
                                             ("c", "CST", "usd"): [5.0] * 8}))
-    corr = analytics.return_correlation(analytics.pair_returns(ts, "AUR", "ZEN")).collect()[0]
+    corr = analytics.return_correlation(ts, "AUR", "ZEN").collect()[0]
     assert corr["n_pairs"] == 7 and corr["corr_returns"] == pytest.approx(1.0)
-    flat = analytics.return_correlation(analytics.pair_returns(ts, "AUR", "CST")).collect()[0]
-    assert flat["corr_returns"] is None
+    flat = analytics.return_correlation(ts, "AUR", "CST").collect()[0]
+    assert flat["n_pairs"] == 7 and flat["corr_returns"] is None
+    assert tuple(analytics.return_correlation(ts, "AUR", "none").collect()[0]) == (0, None)
+
+
+def test_return_correlation_equals_all_pairs(spark):
+    """Several rows a day on both sides, days on one side only, and missing returns."""
+    rng = random.Random(6)
+    rows = [(dt.datetime(2024, 1, rng.randint(1, 9), rng.randint(0, 23)), f"c{i % 3}", rng.choice(["aur", "ZEN "]), "usd", None if i % 9 == 0 else rng.gauss(0.5, 0.01))
+            for i in range(80)]
+    ts = spark.createDataFrame(rows, "timestamp timestamp_ntz, coin_id string, symbol string, vs_currency string, return double")
+    pairs = [(a[4], b[4]) for a in rows for b in rows
+             if a[2] == "aur" and b[2] == "ZEN " and a[0].date() == b[0].date() and a[4] is not None and b[4] is not None]
+    got = analytics.return_correlation(ts).collect()[0]
+    assert got["n_pairs"] == len(pairs)
+    assert got["corr_returns"] == pytest.approx(np.corrcoef(*zip(*pairs, strict=True))[0, 1])
 
 
 def test_warm_up(spark):

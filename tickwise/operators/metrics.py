@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.windows import CHUNK, DEFAULT_TARGET_ROWS, HALO, LOCAL, SeriesChunks, last_non_null
+from tickwise.operators.windows import CHUNK, DEFAULT_TARGET_ROWS, HALO, LOCAL, START, SeriesChunks, last_non_null
 
 SERIES = ["coin_id", "vs_currency"]
 
@@ -45,8 +45,14 @@ def series_metrics(
     keys: Sequence[str] = SERIES,
     order: str = "timestamp",
     target_rows: int = DEFAULT_TARGET_ROWS,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the eight metric columns to a price series with unique ``(keys, order)``."""
+    """Add the eight metric columns to a price series with unique ``(keys, order)``.
+
+    ``before`` may hold finished rows of the same series that come before
+    ``prices``. The metrics then continue from them, so that a late row costs
+    a recomputation from its instant on and not of the whole series.
+    """
     keys = list(keys)
     base_cols = [c for c in prices.columns if c != CHUNK]
     layout = SeriesChunks(prices, keys, order, target_rows)
@@ -61,7 +67,15 @@ def series_metrics(
     }, {
         "_in_f": F.last("_chunk_f", ignorenulls=True),
         "_in_p": F.last("_chunk_p"),
+        "_in_n": F.count(F.lit(1)),
     })
+    if before is not None:
+        state = before.groupBy(*keys).agg(
+            last_non_null("price", order).alias("_f0"), F.max_by("price", order).alias("_p0"),
+            F.max_by("wealth", order).alias("_w0"), F.max_by("wealth_peak", order).alias("_peak0"))
+        later = F.coalesce("_in_n", F.lit(0)) > 0
+        rows = rows.join(state, keys, "left").withColumns({
+            "_in_f": F.coalesce("_in_f", "_f0"), "_in_p": F.when(later, F.col("_in_p")).otherwise(F.col("_p0"))})
 
     first_in_chunk = F.col(LOCAL) == 1
     step = (
@@ -81,11 +95,14 @@ def series_metrics(
         F.max_by("_g", order).alias("_chunk_g"), F.max("_g").alias("_chunk_max"))
     growth = layout.carry(growth, {"_in_w": F.product("_chunk_g")}).withColumn("_in_w", F.coalesce("_in_w", F.lit(1.0)))
     growth = layout.carry(growth.withColumn("_chunk_peak", F.col("_in_w") * F.col("_chunk_max")), {"_in_peak": F.max("_chunk_peak")})
-    in_w = F.coalesce("_in_w", F.lit(1.0))
+    in_w, in_peak = F.coalesce("_in_w", F.lit(1.0)), F.col("_in_peak")
+    if before is not None:
+        w0 = F.coalesce("_w0", F.lit(1.0))
+        in_w, in_peak = in_w * w0, F.greatest("_peak0", in_peak * w0)
     wealthy = (
         step.join(growth.select(*keys, CHUNK, "_in_w", "_in_peak"), [*keys, CHUNK], "left")
         .withColumn("wealth", in_w * F.col("_g"))
-        .withColumn("wealth_peak", F.greatest(F.col("_in_peak"), in_w * F.col("_g_max")))
+        .withColumn("wealth_peak", F.greatest(in_peak, in_w * F.col("_g_max")))
     )
     wealthy = wealthy.withColumn("drawdown_pct", (F.col("wealth") / F.col("wealth_peak") - 1) * 100)
 
@@ -93,6 +110,8 @@ def series_metrics(
     keep = [*base_cols, "return", "log_return", "wealth", "wealth_peak", "drawdown_pct",
             CHUNK, LOCAL]
     framed = layout.with_lookback(wealthy.select(*keep), lookback)
+    if before is not None:
+        framed = framed.unionByName(_newest(before, layout, lookback), allowMissingColumns=True)
     vol_w = layout.trailing(window_vol)
     out = framed.withColumn(
         "volatility_annual_pct",
@@ -109,6 +128,14 @@ def series_metrics(
     return out.where(~F.col(HALO)).select(*ordered, *extra)
 
 
+def _newest(before: DataFrame, layout: SeriesChunks, n: int) -> DataFrame:
+    """The last ``n`` rows of every series of ``before``, as halo rows of each chunk that starts within ``n`` rows of them."""
+    order = Window.partitionBy(*layout.keys).orderBy(F.col(layout.order).desc())
+    rows = before.withColumn("_back", F.row_number().over(order)).where(F.col("_back") <= n)
+    heads = layout.chunks.where(F.col(START) < n).select(*layout.keys, CHUNK)
+    return rows.join(heads, layout.keys, "left").select(*layout.keys, layout.order, "price", "return", CHUNK, F.lit(True).alias(HALO))
+
+
 def timeseries_table(current: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, **params) -> DataFrame:
     """The fifteen-column time-series table from the current history, with ``CHUNK`` if that has it."""
     chunk = [c for c in current.columns if c == CHUNK]
@@ -158,59 +185,3 @@ def running_peak(prices: DataFrame, **params) -> DataFrame:
 def drawdown(prices: DataFrame, **params) -> DataFrame:
     """Fall of wealth from its running peak, in percent (at most 0)."""
     return _only(prices, ["drawdown_pct"], **params)
-
-
-def extend_metrics(prior: DataFrame, tail: DataFrame, window_vol: int = 30, ma_windows: Sequence[int] = (50, 200),
-                   periods: int = 365, keys: Sequence[str] = SERIES, order: str = "timestamp") -> DataFrame:
-    """Metrics of ``tail`` rows that follow already computed rows ``prior``.
-
-    ``prior`` holds earlier time-series rows of the same series with two
-    extra columns, ``_row`` (position in the series) and ``_f`` (fill price),
-    and ``tail`` the price rows from some instant on. The state entering the
-    tail (fill price, last price, wealth, peak) comes from the newest prior
-    row and the trailing windows read the last prior rows as a halo, so a late
-    row costs a recomputation from its instant on, not of the whole series.
-    The result has the time-series columns plus ``_row`` and ``_f``. The
-    windows run per series over the tail only, which holds the rows since the
-    earliest changed instant.
-    """
-    keys = list(keys)
-    lookback = max([window_vol, *ma_windows]) - 1
-    state = F.struct("_row", "_f", "price", "wealth", "wealth_peak")
-    anchor = prior.groupBy(*keys).agg(F.max_by(state, order).alias("_a")).select(
-        *keys, F.col("_a._row").alias("_in_row"), F.col("_a._f").alias("_in_f"), F.col("_a.price").alias("_in_p"),
-        F.col("_a.wealth").alias("_in_w"), F.col("_a.wealth_peak").alias("_in_peak"))
-    w = Window.partitionBy(*keys).orderBy(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    first = F.row_number().over(w) == 1
-    in_w = F.coalesce(F.col("_in_w"), F.lit(1.0))
-    step = (
-        tail.join(anchor, keys, "left")
-        .withColumn("_row", F.coalesce(F.col("_in_row") + 1, F.lit(0)) + F.row_number().over(w) - 1)
-        .withColumn("_f", F.coalesce(F.last("price", ignorenulls=True).over(upto), F.col("_in_f")))
-        .withColumn("_prev_f", F.when(first, F.col("_in_f")).otherwise(F.lag("_f").over(w)))
-        .withColumn("_prev_p", F.when(first, F.col("_in_p")).otherwise(F.lag("price").over(w)))
-        .withColumn("return", F.when(F.col("_prev_f") != 0, F.col("_f") / F.col("_prev_f") - 1))
-        .withColumn("_ratio", F.when(F.col("_prev_p") != 0, F.col("price") / F.col("_prev_p")))
-        .withColumn("log_return", F.when(F.col("_ratio") > 0, F.log(F.col("_ratio"))))
-        .withColumn("_g", F.product(1 + F.coalesce(F.col("return"), F.lit(0.0))).over(upto))
-        .withColumn("wealth", in_w * F.col("_g"))
-        .withColumn("wealth_peak", F.greatest(F.col("_in_peak"), F.max(F.col("wealth")).over(upto)))
-        .withColumn("drawdown_pct", (F.col("wealth") / F.col("wealth_peak") - 1) * 100)
-        .withColumn(HALO, F.lit(False))
-    )
-    cols = [*tail.columns, "return", "log_return", "wealth", "wealth_peak", "drawdown_pct", "_row", "_f", HALO]
-    last_rows = prior.join(anchor.select(*keys, "_in_row"), keys).where(F.col("_row") > F.col("_in_row") - lookback)
-    touched = tail.select(*keys).distinct()
-    halo = last_rows.join(touched, keys, "left_semi").select(
-        *[F.col(c) if c in last_rows.columns else F.lit(None).alias(c) for c in cols[:-1]], F.lit(True).alias(HALO))
-    framed = step.select(*cols).unionByName(halo.select(*cols))
-    vol_w = w.rowsBetween(-(window_vol - 1), 0)
-    out = framed.withColumn(
-        "volatility_annual_pct",
-        F.when(F.count("return").over(vol_w) == window_vol,
-               F.stddev_samp("return").over(vol_w) * F.sqrt(F.lit(float(periods))) * 100))
-    for n in ma_windows:
-        ma_w = w.rowsBetween(-(n - 1), 0)
-        out = out.withColumn(f"ma_{n}", F.when(F.count("price").over(ma_w) == n, F.avg("price").over(ma_w)))
-    return out.where(~F.col(HALO)).select(*TIMESERIES_COLUMNS, "_row", "_f")

@@ -84,8 +84,12 @@ def point_value(element: Column) -> Column:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Responses with their parsed payload (``_payload``) and ``reason``."""
-    return responses.withColumn("_payload", parse_body(F.col("body"))).withColumn(
+    """Responses with their parsed payload (``_payload``) and ``reason``.
+
+    The payload comes out of a generator, so that conditions on it read the
+    parsed value; a plain column would be parsed again for each of them.
+    """
+    return responses.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("_payload")).withColumn(
         "reason", reason(F.col("status_code"), F.col("body"), F.col("_payload")))
 
 

@@ -44,7 +44,7 @@ from tickwise.functions.columns import instant_to_utc_ntz
 from tickwise.operators import daily, ingest, snapshot
 from tickwise.operators.analytics import lagged_price, momentum_change, momentum_label, momentum_signal
 from tickwise.operators.history import CURRENT_COLUMNS, current_history
-from tickwise.operators.metrics import TIMESERIES_COLUMNS, extend_metrics
+from tickwise.operators.metrics import TIMESERIES_COLUMNS, series_metrics
 from tickwise.operators.windows import HALO, SeriesChunks
 from tickwise.sources import tables
 from tickwise.sources.payload import classify
@@ -192,12 +192,11 @@ def snapshot_table(out: str) -> PartitionedTable:
 
 
 def timeseries_store(out: str) -> PartitionedTable:
-    """The stored time-series table, with each row's position and fill price."""
+    """The stored time-series table."""
     fields = [T.StructField("timestamp", T.TimestampNTZType()), T.StructField("coin_id", T.StringType()),
               T.StructField("symbol", T.StringType()), T.StructField("vs_currency", T.StringType())]
     fields += [T.StructField(c, T.DoubleType()) for c in TIMESERIES_COLUMNS[4:]]
-    fields += [T.StructField("_row", T.LongType()), T.StructField("_f", T.DoubleType()),
-               T.StructField("_month", T.StringType()), T.StructField("_bucket", T.IntegerType())]
+    fields += [T.StructField("_month", T.StringType()), T.StructField("_bucket", T.IntegerType())]
     return PartitionedTable(f"{out}/timeseries", T.StructType(fields), PARTS)
 
 
@@ -211,7 +210,7 @@ def extend_timeseries(spark: SparkSession, batch: DataFrame, current: Partitione
         current.read(spark).join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
         .select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
     )
-    fresh = _current_parts(extend_metrics(prior, tail)).persist()
+    fresh = _current_parts(series_metrics(tail, before=prior)).persist()
     _replace_keys(spark, store, fresh, [*SERIES, "timestamp"], batch_id, PARTS)
     return fresh
 
