@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import clean_symbol, nan_to_null
@@ -127,3 +127,27 @@ def stored_candidates(stored: DataFrame) -> DataFrame:
     """Rows of a previously merged table as candidates again, so a merge can be
     applied on top of its own output. Their id is unknown and ranks lowest."""
     return stored.select(*UPSERT_COLUMNS, F.lit(None).cast("long").alias("_id"))
+
+
+VERSION_COLUMNS = [*INSTANT, "version_no", "symbol", *MEASURES, "valid_from", "valid_to"]
+
+
+def history_versions(history: DataFrame) -> DataFrame:
+    """Every version of every series instant with the period in which it was current.
+
+    A version lasts from ``valid_from`` until before ``valid_to`` (NULL: still
+    current). Successive loads with equal values are one version. One shuffle
+    by series instant serves the loads' resolution and the windows, which run
+    over the loads of one instant.
+    """
+    values = ["symbol", *MEASURES]
+    loads = (
+        history.repartition(*INSTANT).groupBy(*INSTANT, "loaded_at")
+        .agg(F.max_by(F.struct(*values), "load_id").alias("_v"))
+        .select(*INSTANT, "loaded_at", F.struct(clean_symbol("_v.symbol").alias("symbol"), *[nan_to_null(f"_v.{m}").alias(m) for m in MEASURES]).alias("_v"))
+    )
+    w = Window.partitionBy(*INSTANT).orderBy("loaded_at")
+    changed = loads.withColumn("_same", F.lag("_v").over(w).eqNullSafe(F.col("_v"))).where(~F.col("_same"))
+    return changed.select(
+        *INSTANT, F.row_number().over(w).alias("version_no"), "_v.*", F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"),
+    ).select(*VERSION_COLUMNS)
