@@ -66,3 +66,14 @@ def test_mix_repeats_rows(corpus):
 def test_no_rows(no_rows):
     assert mixing.mixing_plan(no_rows).count() == 0
     assert mixing.mix_sources(no_rows).count() == 0
+
+
+def test_repeated_ids_take_what_was_planned(spark):
+    """Rows that share an id, or lack one, with equal and different texts."""
+    rows = [(None if i % 3 == 0 else i % 40, "w " * (i % 4), "ab"[i % 2] if i % 5 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {tuple(r)[:3]: r.copies for r in mixing.mixing_plan(docs).groupBy("doc_id", "source", "size").agg({"copies": "sum"}).toDF("doc_id", "source", "size", "copies").collect() if r.copies}
+    taken = defaultdict(int)
+    for r in mixing.mix_sources(docs).collect():
+        taken[r.doc_id, r.source, len(r.text.split())] += 1
+    assert taken == planned

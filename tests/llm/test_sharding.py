@@ -40,6 +40,21 @@ def test_copies_end_up_together(spark):
     assert sorted(Counter(r.shard for r in hot).values()) == [112] * 4 + [113] * 4
 
 
+def test_copies_change_places_when_no_row_is_free(spark):
+    """Every text has ten copies; then one has a third of all rows and takes the room that others leave in four shards."""
+    def main_shards(sizes):
+        rows = [(len(sizes) * i + g, f"text {g}") for g, n in enumerate(sizes) for i in range(n)]
+        places = defaultdict(Counter)
+        for r in shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect():
+            places[r.doc_id % len(sizes)][r.shard] += 1
+        return places
+
+    places = main_shards([10] * 600)
+    assert sum(max(c.values()) for c in places.values()) >= 0.9 * 6000
+    hot = main_shards([1200, *[2] * 600, *[1] * 1200])
+    assert sum(n for _, n in hot[0].most_common(4)) >= 0.6 * 1200
+
+
 def test_odd_tables(no_rows, corpus):
     assert shard_documents(no_rows).count() == 0
     rows = shard_documents(corpus.limit(3).unionByName(corpus.limit(3)), 4).collect()

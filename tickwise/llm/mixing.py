@@ -127,8 +127,17 @@ def _round_groups(level: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The mix itself: every document's row as often as the plan takes it, with all its columns."""
-    plan = mixing_plan(docs, weights, share, most).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    d, p = docs.select("doc_id", F.struct(*docs.columns).alias("row")).alias("d"), plan.alias("p")
-    taken = d.join(p, F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """The mix itself: every document's row as often as the plan takes it, with all its columns.
+
+    Rows with equal id, source and size share the copies planned for them.
+    """
+    def key(size: Column) -> Column:
+        return F.struct("doc_id", "source", size.alias("size"))  # equal structs may hold NULLs
+
+    plan = mixing_plan(docs, weights, share, most).groupBy(key(F.col("size")).alias("key")).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("n"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.select(key(size).alias("key"), F.struct(*docs.columns).alias("row")).join(plan.where("copies > 0"), "key")
+    at = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
+    copies = F.expr("at * copies div n - (at - 1) * copies div n").cast("int")
+    taken = rows.withColumn("at", at).withColumn("copies", copies).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select("row.*")

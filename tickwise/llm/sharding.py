@@ -2,7 +2,7 @@
 
 Documents with equal texts are linked. Every document starts in a shard given
 by its id; then linked documents move towards the shard that holds most of
-their neighbours, as long as that shard has room. Copies that start in one
+their neighbours, into free room or in exchange for others. Copies that start in one
 shard move as one cell, so a round costs one row per text and shard however
 many copies there are. At the end documents without links fill the gaps, and
 documents beyond a shard's quota move on, so that shard sizes differ by at
@@ -22,7 +22,7 @@ from tickwise.session import discard, materialize
 BUCKETS = 2048
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (from 0 without gaps) of every row.
 
     ``size`` is the text's UTF-8 bytes plus 8; rows without a text count as equal texts.
@@ -32,7 +32,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
         F.xxhash64("text", F.lit(1)).alias("g"), F.xxhash64("text", F.lit(2)).alias("g2"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("origin")), "rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    cells = _propagate(rows, shards, rounds, total / shards)
+    cells = _propagate(rows, total / shards)
     placed = rows.join(cells.select("g", "g2", "origin", F.col("shard").alias("wanted")), ["g", "g2", "origin"], "left")
     placed = materialize(placed.select("doc_id", "size", "text_crc32", "wanted"), "placed")
     linked = _ranked(placed.where("wanted is not null"), "wanted").withColumn("fits", F.col("rank") < _lookup(quotas, F.col("wanted")))
@@ -62,31 +62,56 @@ def add_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     return joined.withColumn("place", F.col("places")[copy - 1]).select("row.*", "place.shard", "place.slot")
 
 
-def _propagate(rows: DataFrame, shards: int, rounds: int, capacity: float) -> DataFrame:
-    """The shard of every cell: the copies of one text (``g``, ``g2``) that started in one shard (``origin``)."""
-    counted = rows.groupBy("g", "g2", "origin").agg(F.count(F.lit(1)).alias("n"))
-    copies = counted.groupBy("g", "g2").agg(F.sum("n").alias("copies")).where("copies > 1")
-    cells = materialize(counted.join(copies.drop("copies"), ["g", "g2"]).withColumn("shard", F.col("origin")), "cells")
-    for step in range(rounds):
-        loads = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}  # a row for each shard
-        room = [max(0.0, capacity - loads.get(s, 0)) for s in range(shards)]
-        # A shard without room keeps what it has but draws nobody in.
-        pull = F.col("here") * F.when(_lookup(room, F.col("shard")) > 0, 1.0).otherwise(0.5)
-        wishes = (cells.groupBy("g", "g2", "shard").agg(F.sum("n").alias("here"))
-                  .groupBy("g", "g2").agg(F.max_by("shard", F.struct(pull, F.xxhash64("g", "shard"))).alias("wish")))
-        asked = materialize(cells.join(wishes, ["g", "g2"]), "wishes")
-        demand = {r["wish"]: r["n"] for r in asked.where("wish != shard").groupBy("wish").agg(F.sum("n").alias("n")).collect()}
-        admitted = [min(1.0, room[s] / demand[s]) if demand.get(s) else 0.0 for s in range(shards)]
+def _propagate(rows: DataFrame, capacity: float) -> DataFrame:
+    """The shard of every cell: the copies of one text (``g``, ``g2``) that started in one shard (``origin``).
+
+    A text's home is the shard with most of its copies, or as many shards as
+    its copies fill. Cells outside want to go home. As many as there is room
+    for may do so, and beyond that cells of two shards change places. Rounds
+    end when everything is home, or when two in a row gain less than a
+    thousandth.
+    """
+    text = ["g", "g2"]
+    counted = rows.groupBy(*text, "origin").agg(F.count(F.lit(1)).alias("n"))
+    copies = counted.groupBy(*text).agg(F.sum("n").alias("copies")).where("copies > 1")
+    cells = materialize(counted.join(copies, text).withColumn("shard", F.col("origin")), "cells")
+    most = Window.partitionBy(*text).orderBy(F.col("here").desc(), F.xxhash64("g", "shard"))  # a row for each shard
+    step = home = idle = 0
+    while idle < 2:
+        places = cells.groupBy(*text, "shard").agg(F.sum("n").alias("here"), F.first("copies").alias("copies"))
+        homes = (places.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= F.ceil(F.col("copies") / F.lit(capacity)))
+                 .groupBy(*text).agg(F.array_sort(F.collect_list("shard")).alias("homes")))
+        any_home = F.col("homes")[F.pmod(F.xxhash64("g", "origin", F.lit(step)), F.size("homes")).cast("int")]
+        asked = materialize(cells.join(homes, text).withColumn(
+            "wish", F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(any_home)).drop("homes"), "wishes")
+        demand = materialize(asked.groupBy("shard", "wish").agg(F.sum("n").alias("n")), "demand")
+        now = demand.agg(F.sum(F.when(F.col("shard") == F.col("wish"), F.col("n"))).alias("home"), F.sum("n").alias("all")).first()
+        if now["home"] == now["all"]:
+            discard(asked, demand)
+            break
+        idle = idle + 1 if now["home"] <= home * 1.001 else 0
+        home, step = max(home, now["home"] or 0), step + 1
         draw = F.shiftrightunsigned(F.xxhash64("g", "origin", F.lit(step)), 11) / F.lit(float(1 << 53))
-        moved = asked.withColumn("shard", F.when(draw < _lookup(admitted, F.col("wish")), F.col("wish")).otherwise(F.col("shard"))).drop("wish")
+        moved = asked.join(F.broadcast(_admitted(demand, capacity)), ["shard", "wish"], "left").select(
+            *text, "origin", "n", "copies", F.when(draw < F.col("admitted"), F.col("wish")).otherwise(F.col("shard")).alias("shard"))
         after = materialize(moved, "cells")
-        discard(cells, asked)
+        discard(cells, asked, demand)
         cells = after
-        if not demand:
-            break
     return cells
 
 
+def _admitted(demand: DataFrame, capacity: float) -> DataFrame:
+    """The share of rows in each ``shard`` that may move to their ``wish``; at most one row for each pair of shards."""
+    moves = demand.where("shard != wish")
+    loads = demand.groupBy(F.col("shard").alias("wish")).agg(F.sum("n").alias("load"))
+    back = moves.select(F.col("shard").alias("wish"), F.col("wish").alias("shard"), F.col("n").alias("back"))
+    swapped = moves.join(back, ["shard", "wish"], "left").join(loads, "wish", "left").withColumn("swap", F.least("n", F.coalesce("back", F.lit(0))))
+    room = F.greatest(F.lit(capacity) - F.coalesce("load", F.lit(0)), F.lit(0.0))
+    rest = F.col("n") - F.col("swap")
+    share = F.least(F.lit(1.0), room / F.greatest(F.sum(rest).over(Window.partitionBy("wish")), F.lit(1)))
+    return swapped.select("shard", "wish", ((F.col("swap") + rest * share) / F.col("n")).alias("admitted"))
+
+
 def _lookup(values: list, index: Column) -> Column:
     """The value for an index, from a list as long as the number of shards."""
     return F.array(*[F.lit(v) for v in values])[index]
