@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tickwise.llm.site_quality import fit_evidence, site_quality
+from tickwise.llm.site_quality import fit_evidence, pages_as_documents, site_quality
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,12 @@ def test_odd_rows(spark, corpus, no_rows):
     rows = site_quality(corpus.unionByName(corpus), weights, "source", "lang").collect()
     assert len(rows) == 2 * corpus.count() and all(0 <= r.score <= 1 for r in rows)
     assert site_quality(no_rows, fit_evidence(no_rows, labels), "source", "lang").count() == 0
+
+
+def test_pages_give_site_and_visible_text(spark):
+    """Made-up pages; the last two have no usable URL or nothing to show."""
+    html = "<html><head><title>t</title></head><body><script>var a='</p>';</script><nav>menu</nav><!-- ad --><p>One <b>bold</b>&nbsp;word</p><div class='x'>Two</div></body></html>"
+    pages = spark.createDataFrame([(1, "https://WWW.Example.org/en/12?x=/a/b#top", html), (2, "http://example.org/12", "plain"), (3, "not a url", None)], "page_id long, url string, html string")
+    got = {r.doc_id: (r.host, r.path, r.text and r.text.split()) for r in pages_as_documents(pages).collect()}
+    assert got[1] == ("www.example.org", "/en", ["One", "bold", "word", "Two"])
+    assert got[2] == ("example.org", "", ["plain"]) and got[3][0] is None and got[3][2] is None

@@ -20,7 +20,7 @@ from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality_rules import fit_rules, judge_documents
 from tickwise.llm.repeated_strings import remove_repeats
 from tickwise.llm.sharding import shard_documents
-from tickwise.llm.site_quality import fit_evidence, site_quality
+from tickwise.llm.site_quality import fit_evidence, pages_as_documents, site_quality
 from tickwise.llm.tokens import piece_tokenizer
 from tickwise.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -82,6 +82,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return site_quality(docs, weights, "source", "lang").select("doc_id", "evidence", "site", "score", "kept")
 
 
+def page_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every web page, from its visible text and what its host and directory are like.
+
+    The classifier learns from the labelled documents.
+    """
+    weights = fit_evidence(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    rated = site_quality(pages_as_documents(_table(spark, folder, "pages")), weights)
+    return rated.withColumnRenamed("doc_id", "page_id")
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred before."""
     cut = remove_repeats(_table(spark, folder, "documents"))

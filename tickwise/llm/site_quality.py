@@ -55,6 +55,22 @@ def document_evidence(docs: DataFrame, weights: np.ndarray, host: str, path: str
     return named.mapInArrow(run, "doc_id long, host string, path string, evidence double")
 
 
+def visible_text(html: Column) -> Column:
+    """What a page shows: no scripts, styles, comments, tags or entities, and a line for each block."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style|head|nav)\b.*?</\1\s*>|<!--.*?-->", " ")
+    lines = F.regexp_replace(shown, r"(?i)</?(p|div|br|li|h[1-6]|tr|article|section|table|ul|ol)\b[^>]*>", "\n")
+    return F.regexp_replace(F.regexp_replace(lines, "<[^>]*>", ""), "&#?[A-Za-z0-9]{1,9};", " ")
+
+
+def pages_as_documents(pages: DataFrame) -> DataFrame:
+    """``doc_id``, ``host``, ``path`` (the first directory, if any) and ``text`` of web pages (``page_id``, ``url``, ``html``).
+
+    Both are NULL for text that is no URL.
+    """
+    path = F.regexp_extract(F.try_parse_url("url", F.lit("PATH")), "^(/[^/]+)/", 1)
+    return pages.select(F.col("page_id").alias("doc_id"), F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), path.alias("path"), visible_text(F.col("html")).alias("text"))
+
+
 def _strength(groups: DataFrame, mean: float) -> float:
     """How many documents the prior counts for, by the method of moments over group means."""
     n, mean_column = F.col("n"), F.lit(mean)
