@@ -12,6 +12,7 @@ distributed.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -54,14 +55,20 @@ def ar1_return_model(ts: DataFrame, min_pairs: int = 30, target_rows: int = DEFA
 
 # ---------------------------------------------------------------- GARCH(1,1)
 
+def _variances(r: np.ndarray, var0: float, omega: float, alpha: float, beta: float) -> np.ndarray:
+    """The variance of each return, from ``var0`` on: ``omega + alpha * r^2 + beta * variance`` of the one before.
+
+    The recursion runs over plain floats, which is several times faster than indexing arrays.
+    """
+    news = (omega + alpha * r[:-1] ** 2).tolist()
+    return np.fromiter(accumulate(news, lambda h, x: x + beta * h, initial=var0), float, len(r))
+
+
 def _garch_nll(params: np.ndarray, r: np.ndarray, var0: float) -> float:
-    omega, alpha, beta = params
+    omega, alpha, beta = params.tolist()
     if omega <= 0 or alpha < 0 or beta < 0 or alpha + beta >= 0.9999:
         return 1e300
-    h = np.empty(len(r))
-    h[0] = var0
-    for t in range(1, len(r)):
-        h[t] = omega + alpha * r[t - 1] ** 2 + beta * h[t - 1]
+    h = _variances(r, var0, omega, alpha, beta)
     if np.any(h <= 0):
         return 1e300
     return 0.5 * float(np.sum(np.log(h) + r * r / h))
@@ -120,9 +127,7 @@ def _fit_garch(periods: int, min_returns: int):
         x0 = np.array([var0 * 0.05, 0.08, 0.9])
         params, nll = _nelder_mead(lambda p: _garch_nll(p, r, var0), x0, np.array([var0 * 0.04, 0.05, 0.05]))
         omega, alpha, beta = (float(v) for v in params)
-        h = var0
-        for t in range(1, len(r)):
-            h = omega + alpha * r[t - 1] ** 2 + beta * h
+        h = float(_variances(r, var0, omega, alpha, beta)[-1])
         fc = omega + alpha * r[-1] ** 2 + beta * h
         pers = alpha + beta
         out.update({
