@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_day
 from tickwise.operators.windows import DEFAULT_TARGET_ROWS, HALO, SeriesChunks, narrowed, last_non_null
+from tickwise.session import materialize
 
 SERIES = ["coin_id", "vs_currency"]
 
@@ -275,13 +276,15 @@ def direction_features(ts: DataFrame, lags: int = 5, momentum: int = 7, target_r
 
 def direction_classifier(ts: DataFrame, split_day: str = "2025-07-01", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Logistic regression of next-return direction, trained on rows before
-    ``split_day`` and scored on the held-out rows from that day on."""
+    ``split_day`` and scored on the held-out rows from that day on.
+
+    The features are stored once, as fitting and scoring read them several times."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = direction_features(ts, target_rows=target_rows)
+    data = materialize(direction_features(ts, target_rows=target_rows), "features")
     names = [c for c in data.columns if c not in (*SERIES, "timestamp", "label")]
     held_out = utc_day("timestamp") >= F.lit(split_day).cast("date")
     train, test = data.where(~held_out), data.where(held_out)
