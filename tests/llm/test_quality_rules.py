@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tickwise.llm.quality_rules import STATISTICS, fit_rules, grow_forest, judge_documents
+from tickwise.llm.quality_rules import STATISTICS, _best_limit, fit_rules, grow_forest, judge_documents, labelled_statistics
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,3 +76,11 @@ def test_short_texts_do_not_set_the_limit(spark):
 def test_no_rows(spark, no_rows):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_documents(no_rows, fit_rules(no_rows, labels)).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up statistics of more rows than any fixed sample would hold."""
+    rows = spark.range(20_000).select((F.col("id") / 1000.0).alias("length"), (F.col("id") >= 500).cast("long").alias("quality"))
+    assert _best_limit(rows, 10.0) == (0.499 + 0.5) / 2
+    docs = spark.range(9_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    assert labelled_statistics(docs, docs.select("doc_id", F.lit(1).alias("quality"))).count() == 9_000

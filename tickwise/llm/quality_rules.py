@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import SPACES, mix, per_text, text_slices
+from tickwise.session import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -122,44 +123,79 @@ def grow_forest(x: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 0)
     return IsolationForest(feature, split, length)
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = 8000) -> tuple[np.ndarray, np.ndarray]:
-    """Statistics and quality label (0 or 1) of at most ``sample_rows`` labelled documents, chosen by a hash of the id."""
+def labelled_statistics(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
+    """``doc_id``, the statistics and the ``quality`` label (0 or 1) of every labelled document, stored once.
+
+    Statistics are joined to labels, so that no text moves.
+    """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).where(learn if learn is not None else F.lit(True))
-    sample = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    names = [*STATISTICS, "quality"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [pa.array(c) for c in rule_statistics(batch.column("text")).T]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column("quality").cast(pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *map(pa.array, rule_statistics(batch.column("text")).T)], ["doc_id", *STATISTICS])
+
+    measured = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, " + ", ".join(f"{n} long" for n in STATISTICS))
+    return materialize(measured.join(usable.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("long").alias("quality")), "doc_id"), "labelled")
+
+
+def statistics_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``STATISTICS`` columns of a batch as one array."""
+    return np.column_stack([batch.column(n).to_numpy() for n in STATISTICS])
+
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality").mapInArrow(run, ", ".join(f"{n} long" for n in names))
-    table = np.array([tuple(r) for r in rows.orderBy(*names).collect()], np.int64).reshape(-1, len(names))
-    return table[:, :-1], table[:, -1]
+def _tree_rows(labelled: DataFrame, trees: int = 100, rows: int = 256) -> np.ndarray:
+    """Statistics of random documents among all of ``labelled``, enough to give each tree its own ``rows``."""
+    share = 1.2 * trees * rows / max(1, labelled.count())
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
+    table = [tuple(r) for r in drawn.select(*STATISTICS).collect()]
+    return np.array(sorted(table), np.int64).reshape(-1, len(STATISTICS))
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = 8000, price: float = 10.0,
-              least_words: int = 50) -> IsolationForest:
+def _best_limit(lengths: DataFrame, price: float) -> float:
+    """The path length that parts low-quality rows from good ones best, over all rows of ``length`` and ``quality``.
+
+    Running counts start from those of whole ranges of lengths, so no task sorts all rows.
+    """
+    span = F.floor(F.col("length") * 1000)
+    counts = materialize(lengths.groupBy("length").agg(F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") == 1).alias("good")).withColumn("span", span), "lengths")
+    spans = counts.groupBy("span").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).orderBy("span").collect()
+    bad, good = sum(r.bad for r in spans), sum(r.good for r in spans)
+    if not bad or not good:
+        return 0.0
+    before, starts = (0, 0), []
+    for r in spans:
+        starts.append((r.span, *before))
+        before = before[0] + r.bad, before[1] + r.good
+    order = Window.partitionBy("span").orderBy("length")
+    worth = (F.col("bad0") + F.sum("bad").over(order)) / bad - price * (F.col("good0") + F.sum("good").over(order)) / good
+    offsets = lengths.sparkSession.createDataFrame(starts, "span long, bad0 long, good0 long")
+    best = counts.join(F.broadcast(offsets), "span").select("length", worth.alias("worth")).orderBy(F.col("worth").desc(), "length").first()
+    if best.worth <= 0:
+        return 0.0
+    following = counts.where(F.col("length") > best.length).agg(F.min("length")).first()[0]
+    return (best.length + (best.length if following is None else following)) / 2
+
+
+def fit_rules(docs: DataFrame, labels: DataFrame, learn: Column | None = None, price: float = 10.0, least_words: int = 50) -> IsolationForest:
     """Grow the forest on labelled documents and set the length below which a document is rejected.
 
-    The limit catches the largest share of low-quality rows, with each share of
-    good rows lost counting ``price`` times. Only rows that pass the base rules
-    count, as the forest decides about no others. Without such rows of both
-    labels the forest rejects nothing.
+    Each tree isolates its own few random rows, as the method asks, drawn from
+    all labelled documents. The limit is set on all of them: it catches the
+    largest share of low-quality rows, with each share of good rows lost
+    counting ``price`` times. Only rows that pass the base rules count, as the
+    forest decides about no others. Without such rows of both labels the forest
+    rejects nothing.
     """
-    statistics, quality = labelled_statistics(docs, labels, learn, sample_rows)
-    x = rule_features(statistics)
-    forest = grow_forest(x)
-    judged = ~fails_base(statistics, least_words)
-    x, quality = x[judged], quality[judged]
-    if len(set(quality)) < 2:
-        return forest
-    lengths = forest.path_lengths(x)
-    order = np.argsort(lengths)
-    bad = quality[order] == 0
-    worth = np.cumsum(bad) / bad.sum() - price * np.cumsum(~bad) / (~bad).sum()
-    last = int(np.argmax(worth))
-    limit = (lengths[order[last]] + lengths[order[min(last + 1, len(order) - 1)]]) / 2 if worth[last] > 0 else 0.0
+    labelled = labelled_statistics(docs, labels, learn)
+    forest = grow_forest(rule_features(_tree_rows(labelled)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statistics = statistics_of(batch)
+            judged = ~fails_base(statistics, least_words)
+            yield pa.RecordBatch.from_arrays([pa.array(forest.path_lengths(rule_features(statistics[judged]))), pa.array(batch.column("quality").to_numpy()[judged])], ["length", "quality"])
+
+    limit = _best_limit(labelled.mapInArrow(run, "length double, quality long"), price)
     return IsolationForest(forest.feature, forest.split, forest.length, float(limit))
 
 

@@ -10,32 +10,54 @@ adds its own log odds to how far its section's odds lie from the average.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.quality_rules import labelled_statistics, rule_features, rule_statistics
+from tickwise.llm.quality_rules import STATISTICS, labelled_statistics, rule_features, rule_statistics, statistics_of
 from tickwise.session import materialize
 
 
-def fit_evidence(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = 8000, ridge: float = 1.0) -> np.ndarray:
+def fit_evidence(docs: DataFrame, labels: DataFrame, learn: Column | None = None, ridge: float = 1.0) -> np.ndarray:
     """Logistic weights over standardised features: rows of mean, deviation and weight; the last column is the intercept.
 
-    At most ``sample_rows`` labelled documents are read. Without labels every
-    document gets even odds.
+    Every labelled document counts: each step of the fit sums over all of them.
+    Without labels every document gets even odds.
     """
-    statistics, quality = labelled_statistics(docs, labels, learn, sample_rows)
-    x = rule_features(statistics)
-    centre, spread = (x.mean(0), np.maximum(x.std(0), 1e-9)) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
-    z = np.column_stack([_spread(x, centre, spread), np.ones(len(x))])
-    w = np.zeros(z.shape[1])
-    penalty = np.diag([ridge] * (len(w) - 1) + [1e-6])
-    for _ in range(30):  # Newton steps
+    labelled = labelled_statistics(docs, labels, learn)
+    size = rule_features(np.zeros((0, len(STATISTICS)))).shape[1]
+
+    def total(terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [terms(rule_features(statistics_of(b)), b.column("quality").to_numpy()) for b in batches if b.num_rows]
+            if sums:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums[0]))), pa.array(np.sum(sums, 0))], ["i", "x"])
+
+        return np.array([r.x for r in labelled.mapInArrow(run, "i long, x double").groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").collect()])
+
+    sums = total(lambda x, _: np.append(x.sum(0), len(x)))
+    n = sums[-1] if len(sums) else 0
+    centre, spread = np.zeros(size), np.ones(size)
+    w = np.zeros(size + 1)
+    if n:
+        centre = sums[:-1] / n
+        spread = np.maximum(np.sqrt(total(lambda x, _: ((x - centre) ** 2).sum(0)) / n), 1e-9)
+    penalty = np.diag([ridge] * size + [1e-6])
+
+    def slopes(x: np.ndarray, quality: np.ndarray) -> np.ndarray:
+        z = np.column_stack([_spread(x, centre, spread), np.ones(len(x))])
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        w += np.linalg.solve(z.T * (p * (1 - p)) @ z + penalty, z.T @ (quality - p) - penalty @ w)
+        return np.concatenate([z.T @ (quality - p), (z.T * (p * (1 - p)) @ z).ravel()])
+
+    for _ in range(30 if n else 0):  # Newton steps
+        sums = total(slopes)
+        step = np.linalg.solve(sums[size + 1 :].reshape(size + 1, -1) + penalty, sums[: size + 1] - penalty @ w)
+        w = w + step
+        if np.abs(step).max() < 1e-9:
+            break
     return np.vstack([np.append(centre, 0), np.append(spread, 1), w])
 
 
