@@ -89,3 +89,33 @@ def test_alerts_stream_over_several_batches(spark, small_dir, scratch):
                          os.path.join(scratch, "ckpt"), max_files=1).awaitTermination()
     want = jobs.momentum_alerts_of(current_history(hist))
     assert sorted(map(tuple, jobs.read_alerts(spark, out).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_late_rows_over_several_batches(spark, scratch):
+    """Made-up prices of two months: each load adds days and revises earlier ones."""
+    import datetime as dt
+
+    from tickwise.operators import daily, snapshot
+    from tickwise.operators.metrics import timeseries_table
+    spark.conf.set("spark.tickwise.streamBuckets", "2")
+    try:
+        landing, loads = os.path.join(scratch, "landing"), []
+        for load in range(3):
+            at = dt.datetime(2025, 5, 1 + load, tzinfo=dt.timezone.utc)
+            rows = [(coin, "usd", dt.datetime(2025, 1, 1) + dt.timedelta(hours=18 * i), "s", 10.0 + (7 * i + load) % 5, 1.0, float(i), load, at)
+                    for coin in "ab" for i in range(20 * load - 5 if load else 0, 20 * load + 20) if coin == "a" or load != 1]
+            df = spark.createDataFrame(rows, "coin_id string, vs_currency string, timestamp timestamp_ntz, symbol string, price double, market_cap double, volume double, load_id long, loaded_at timestamp")
+            loads.append(df.select(*[F.col(f.name).cast(f.dataType) for f in tables.MARKET_HISTORY.fields]))
+            loads[-1].coalesce(1).write.parquet(os.path.join(landing, f"load_{load}"))
+        current = current_history(loads[0].unionByName(loads[1]).unionByName(loads[2]))
+        pattern, out = os.path.join(landing, "load_*", "*.parquet"), os.path.join(scratch, "out")
+        jobs.daily_ohlc(spark, pattern, out, os.path.join(scratch, "c1"), max_files=1).awaitTermination()
+        want = daily.daily_ohlc(current).select(*jobs.OHLC_COLUMNS)
+        assert sorted(map(tuple, jobs.read_ohlc(spark, out).collect())) == sorted(map(tuple, want.collect()))
+        jobs.latest_snapshot(spark, pattern, out + "2", os.path.join(scratch, "c2"), max_files=1).awaitTermination()
+        got = sorted(map(tuple, jobs.read_snapshot(spark, out + "2").collect()), key=lambda r: r[1])
+        want = sorted(map(tuple, snapshot.latest_snapshot(timeseries_table(current)).collect()), key=lambda r: r[1])
+        assert len(got) == len(want) == 2
+        assert all(a == b or math.isclose(a, b, rel_tol=1e-9) for g, w in zip(got, want) for a, b in zip(g, w))
+    finally:
+        spark.conf.unset("spark.tickwise.streamBuckets")

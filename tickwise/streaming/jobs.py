@@ -20,8 +20,8 @@ partitions it touches:
 * ``momentum_alerts`` does the same for labels: it keeps, per row, the
   position, price, label and last label so far, and relabels a touched
   series from its earliest touched instant using the seven rows before it.
-* ``daily_ohlc`` recomputes the touched series-days from the stored current
-  history and replaces those bars.
+* ``daily_ohlc`` recomputes the bars of the touched partitions from the stored
+  current history and replaces them.
 * ``fetch_failure_counts`` is a stateful windowed aggregation (one-hour
   tumbling windows on ``requested_at``, no watermark so nothing is dropped
   for lateness) whose updated rows replace their keys in the count table.
@@ -134,16 +134,20 @@ def _current_parts(df: DataFrame) -> DataFrame:
     return month_bucket_columns(df, key=SERIES, by_day=True, buckets=buckets(df.sparkSession))
 
 
-def merge_history(batch: DataFrame, table: PartitionedTable, batch_id: int) -> DataFrame:
+def merge_history(batch: DataFrame, table: PartitionedTable) -> DataFrame:
     """Merge a batch of history rows into the stored current table and
-    return the partitions it rewrote."""
+    return the partitions it rewrote.
+
+    One shuffle deals the rows by partition, which serves both their
+    resolution and the files written.
+    """
     spark = batch.sparkSession
-    fresh = _current_parts(batch)
-    touched = fresh.select(*PARTS).distinct()
-    stored = table.read(spark).join(F.broadcast(touched), PARTS, "left_semi")
-    hist_cols = [f.name for f in tables.MARKET_HISTORY.fields]
-    merged = _current_parts(current_history(stored.select(*hist_cols).unionByName(batch.select(*hist_cols))))
-    table.replace_partitions(merged, stage_name=f"current-{table.path.replace('/', '_')}-{batch_id}")
+    columns = [*[f.name for f in tables.MARKET_HISTORY.fields], *PARTS]
+    rows = _current_parts(batch).select(*columns)
+    touched = rows.select(*PARTS).distinct()
+    if table.exists(spark):
+        rows = rows.unionByName(table.read(spark).join(F.broadcast(touched), PARTS, "left_semi").select(*columns))
+    table.replace_partitions(current_history(rows.repartition(*PARTS), within=PARTS), clustered=True)
     return touched
 
 
@@ -152,8 +156,7 @@ def history_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
     table = current_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merge_history(df.persist(), table, batch_id)
-        df.unpersist()
+        merge_history(df, table)
 
     return _start(landing_stream(spark, source, "market_history", max_files), batch, checkpoint, available_now)
 
@@ -162,26 +165,19 @@ def read_current(spark: SparkSession, out: str) -> DataFrame:
     return current_table(out).read(spark).select(*CURRENT_COLUMNS)
 
 
-def _replace_keys(spark: SparkSession, table: PartitionedTable, new_rows: DataFrame, keys: list[str], batch_id: int,
-                  parts: list[str]) -> None:
+def _replace_keys(spark: SparkSession, table: PartitionedTable, new_rows: DataFrame, keys: list[str], parts: list[str]) -> None:
     """Replace every row of ``table`` whose ``keys`` occur in ``new_rows``."""
+    if not table.exists(spark):
+        table.replace_partitions(new_rows)
+        return
     new_rows = new_rows.persist()
     touched = new_rows.select(*parts).distinct()
     old = table.read(spark).join(F.broadcast(touched), parts, "left_semi")
     keep = old.join(new_rows.select(*keys).distinct(), keys, "left_anti")
-    table.replace_partitions(keep.unionByName(new_rows.select(*keep.columns)),
-                             stage_name=f"keys-{table.path.replace('/', '_')}-{batch_id}")
+    table.replace_partitions(keep.unionByName(new_rows.select(*keep.columns)))
     new_rows.unpersist()
 
 
-def _series_rows(spark: SparkSession, current: PartitionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Touched series (with their bucket in series-keyed tables) and the
-    stored current rows of those series."""
-    series = month_bucket_columns(batch, key=SERIES, buckets=buckets(spark)).select(*SERIES, "_bucket").distinct()
-    rows = current.read(spark).join(series.select(*SERIES), SERIES, "left_semi")
-    return series, rows.select(*CURRENT_COLUMNS)
-
-
 # ---------------------------------------------------------------- latest snapshot
 
 def snapshot_table(out: str) -> PartitionedTable:
@@ -211,7 +207,7 @@ def extend_timeseries(spark: SparkSession, batch: DataFrame, current: Partitione
         .select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
     )
     fresh = _current_parts(series_metrics(tail, before=prior)).persist()
-    _replace_keys(spark, store, fresh, [*SERIES, "timestamp"], batch_id, PARTS)
+    _replace_keys(spark, store, fresh, [*SERIES, "timestamp"], PARTS)
     return fresh
 
 
@@ -225,11 +221,11 @@ def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        merge_history(df, current, batch_id)
+        merge_history(df, current)
         fresh = extend_timeseries(spark, df, current, store, batch_id)
         newest = snapshot.latest_snapshot(fresh.select(*TIMESERIES_COLUMNS))
         newest = month_bucket_columns(newest, key=SERIES, buckets=buckets(spark)).drop("_month")
-        _replace_keys(spark, snap, newest, SERIES, batch_id, ["_bucket"])
+        _replace_keys(spark, snap, newest, SERIES, ["_bucket"])
         fresh.unpersist()
         df.unpersist()
 
@@ -256,17 +252,16 @@ def ohlc_table(out: str) -> PartitionedTable:
 
 def daily_ohlc(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
                max_files: int | None = None) -> StreamingQuery:
+    """Keep the bars current. They are partitioned like the current history,
+    where a series' day lies in one partition, so the bars of the partitions
+    that a batch touched are computed from those alone and replaced whole."""
     current, bars = current_table(out), ohlc_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        merge_history(df, current, batch_id)
-        days = df.select(*SERIES, F.to_date("timestamp").alias("day")).distinct()
-        _, rows = _series_rows(spark, current, df)
-        touched = rows.withColumn("day", F.to_date("timestamp")).join(days, [*SERIES, "day"], "left_semi").drop("day")
-        fresh = month_bucket_columns(daily.daily_ohlc(touched), ts="day", key=SERIES, buckets=buckets(spark))
-        _replace_keys(spark, bars, fresh, [*SERIES, "day"], batch_id, PARTS)
-        df.unpersist()
+        touched = merge_history(df, current)
+        rows = current.read(spark).join(F.broadcast(touched), PARTS, "left_semi")
+        rows = rows.select(*SERIES, "timestamp", "symbol", "price", "volume", "market_cap", *PARTS)
+        bars.replace_partitions(daily.daily_ohlc(rows.repartition(*PARTS), within=PARTS), clustered=True)
 
     return _start(landing_stream(spark, source, "market_history", max_files), batch, checkpoint, available_now)
 
@@ -356,21 +351,21 @@ def momentum_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        merge_history(df, current, batch_id)
+        merge_history(df, current)
         starts = df.groupBy(*SERIES).agg(F.min("timestamp").alias("_t0"))
         prior = state_table.read(spark).join(starts, SERIES).where(F.col("timestamp") < F.col("_t0")).drop("_t0", *PARTS)
         tail = (current.read(spark).join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
                 .select("timestamp", *SERIES, "price"))
         state, fresh = extend_labels(prior, tail)
         state = _current_parts(state).persist()
-        _replace_keys(spark, state_table, state, [*SERIES, "timestamp"], batch_id, PARTS)
+        _replace_keys(spark, state_table, state, [*SERIES, "timestamp"], PARTS)
         # Alerts of touched series from their first touched instant on are replaced.
         marked = month_bucket_columns(starts, ts="_t0", key=SERIES, buckets=buckets(spark)).select(*SERIES, "_t0", "_bucket")
         old = alerts.read(spark).join(F.broadcast(marked.select("_bucket").distinct()), "_bucket", "left_semi")
         keep = old.join(marked.select(*SERIES, "_t0"), SERIES, "left").where(
             F.col("_t0").isNull() | (F.col("timestamp") < F.col("_t0"))).drop("_t0")
         new = month_bucket_columns(fresh, key=SERIES, buckets=buckets(spark)).drop("_month")
-        alerts.replace_partitions(keep.unionByName(new.select(*keep.columns)), stage_name=f"alerts-{batch_id}")
+        alerts.replace_partitions(keep.unionByName(new.select(*keep.columns)))
         state.unpersist()
         df.unpersist()
 
@@ -404,7 +399,7 @@ def fetch_failure_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = df.withColumn("_month", F.date_format(instant_to_utc_ntz("window_start"), "yyyy-MM"))
-        _replace_keys(spark, table, fresh, ["coin_id", "window_start"], batch_id, ["_month"])
+        _replace_keys(spark, table, fresh, ["coin_id", "window_start"], ["_month"])
 
     return _start(counts, batch, checkpoint, available_now, output_mode="update")
 
