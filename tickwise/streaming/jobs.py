@@ -46,6 +46,7 @@ from tickwise.operators.analytics import lagged_price, momentum_change, momentum
 from tickwise.operators.history import CURRENT_COLUMNS, current_history
 from tickwise.operators.metrics import TIMESERIES_COLUMNS, series_metrics
 from tickwise.operators.windows import HALO, SeriesChunks
+from tickwise.session import chunk_rows
 from tickwise.sources import tables
 from tickwise.sources.payload import classify
 from tickwise.sources.sinks import PartitionedTable, month_bucket_columns
@@ -196,19 +197,17 @@ def timeseries_store(out: str) -> PartitionedTable:
     return PartitionedTable(f"{out}/timeseries", T.StructType(fields), PARTS)
 
 
-def extend_timeseries(spark: SparkSession, batch: DataFrame, current: PartitionedTable, store: PartitionedTable,
-                      batch_id: int) -> DataFrame:
+def extend_timeseries(spark: SparkSession, batch: DataFrame, current: PartitionedTable, store: PartitionedTable) -> None:
     """Recompute the stored time-series rows of each touched series from the
-    earliest instant the batch touched; returns the recomputed rows."""
-    starts = batch.groupBy(*SERIES).agg(F.min("timestamp").alias("_t0"))
-    prior = store.read(spark).join(starts, SERIES).where(F.col("timestamp") < F.col("_t0")).drop("_t0", *PARTS)
-    tail = (
-        current.read(spark).join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
-        .select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
-    )
-    fresh = _current_parts(series_metrics(tail, before=prior)).persist()
+    earliest instant the batch touched."""
+    rows, prior = current.read(spark), None
+    if store.exists(spark):
+        starts = batch.groupBy(*SERIES).agg(F.min("timestamp").alias("_t0"))
+        prior = store.read(spark).join(starts, SERIES).where(F.col("timestamp") < F.col("_t0")).drop("_t0", *PARTS)
+        rows = rows.join(starts, SERIES).where(F.col("timestamp") >= F.col("_t0"))
+    prices = rows.select("timestamp", "coin_id", "symbol", "vs_currency", "price", "market_cap", "volume")
+    fresh = _current_parts(series_metrics(prices, target_rows=chunk_rows(spark), before=prior))
     _replace_keys(spark, store, fresh, [*SERIES, "timestamp"], PARTS)
-    return fresh
 
 
 def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
@@ -216,18 +215,16 @@ def latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
     """Keep the snapshot current. Each batch recomputes the time-series rows
     of a touched series only from the earliest instant it touched, carrying
     state from the stored row before it; the snapshot row of that series is
-    then the newest recomputed row."""
+    then its newest stored row."""
     current, store, snap = current_table(out), timeseries_store(out), snapshot_table(out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         merge_history(df, current)
-        fresh = extend_timeseries(spark, df, current, store, batch_id)
-        newest = snapshot.latest_snapshot(fresh.select(*TIMESERIES_COLUMNS))
+        extend_timeseries(spark, df, current, store)
+        touched = store.read(spark).join(df.select(*SERIES).distinct(), SERIES, "left_semi")
+        newest = snapshot.latest_snapshot(touched.select(*TIMESERIES_COLUMNS))
         newest = month_bucket_columns(newest, key=SERIES, buckets=buckets(spark)).drop("_month")
         _replace_keys(spark, snap, newest, SERIES, ["_bucket"])
-        fresh.unpersist()
-        df.unpersist()
 
     return _start(landing_stream(spark, source, "market_history", max_files), batch, checkpoint, available_now)
 
