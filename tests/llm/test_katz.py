@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from tickwise.llm import katz
 from tickwise.llm.katz import _token_grams, fit_katz, score_texts
 
 
@@ -86,3 +89,33 @@ def test_empty_training(no_rows, corpus):
     rows = score_texts(corpus, fit_katz(no_rows)).collect()
     assert len(rows) == corpus.count() and all(r.score == 0 and r.n_known == 0 for r in rows)
     assert score_texts(no_rows, fit_katz(corpus)).count() == 0
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_rare_words_and_contexts_score_as_frequent_ones(corpus, monkeypatch, order):
+    """Words without a code, contexts that no task holds and a model of many parts change no probability."""
+    train = corpus.where("doc_id % 2 = 0")
+    want = {r.doc_id: r for r in score_texts(corpus, fit_katz(train, order)).collect()}
+    monkeypatch.setattr(katz, "FREQUENT", 40)
+    monkeypatch.setattr(katz, "PART_TOKENS", 1000)
+    model = fit_katz(train, order)
+    assert model.parts > 5 and model.contexts.count() > 40
+    got = {r.doc_id: r for r in score_texts(corpus, model).collect()}
+    assert got.keys() == want.keys()
+    for i, r in want.items():
+        assert (got[i].n_tokens, got[i].n_known) == (r.n_tokens, r.n_known)
+        assert (got[i].base_score, got[i].score) == pytest.approx((r.base_score, r.score))
+
+
+def test_stored_pairs_take_less_room_than_their_hashes(spark):
+    """Made-up texts in which nearly every pair of words is new."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(500))) for i in range(400)]
+    pairs = fit_katz(spark.createDataFrame(rows, "doc_id long, text string")).grams[1]
+    assert sum(os.path.getsize(f.removeprefix("file:")) for f in pairs.inputFiles()) < 8 * pairs.count()
+
+
+def test_hashes_that_look_alike_are_told_apart():
+    keys = np.array([5, 4, 5, 1 << 60, 4, 5], np.uint64)
+    some, n, of = katz._group(keys)
+    assert keys[some].tolist() == [4, 5, 1 << 60] and n.tolist() == [2, 3, 1] and of.tolist() == [1, 0, 1, 2, 0, 1]
